@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from placerank.functions.numeric import round_half_even
 from placerank.functions.seasons import season_name, season_start
 from placerank.operators.nearest import nearest_stations as nearest_stations_of
-from placerank.sources.tables import Tables
+from placerank.sources.delimited import read_inferred_csv, replace_table, write_csv
+from placerank.sources.tables import SCHEMAS, Tables
+from placerank.workspace import new_run_dir
 
 DEFAULT_START = "2009-12-01"
 DEFAULT_END = "2019-11-30"
@@ -129,6 +131,45 @@ def climatology(spark: SparkSession, root: str, start: str = DEFAULT_START, end:
     return climatology_of(t.daily_weather, t.cities, start, end)
 
 
+def build_climatology(
+    spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END, out_dir: str | None = None
+) -> DataFrame:
+    """Compute the per-city climatology, replace the weather table with it and
+    write it as header CSV.
+
+    ``out_dir`` (default: a fresh folder under the session's work folder)
+    receives ``weather/`` (the table, Parquet) and ``weather_csv/``.  The
+    table is written first and the CSV is written from it, so the daily
+    readings are aggregated once.  Returns the written table.
+    """
+    out_dir = out_dir or new_run_dir(spark, "climatology")
+    table = replace_table(climatology(spark, root, start, end), f"{out_dir}/weather")
+    write_csv(table, f"{out_dir}/weather_csv")
+    return table
+
+
+def publish_weather_table(
+    spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+    out_dir: str | None = None, table: str | None = None,
+) -> DataFrame:
+    """Write the climatology as header CSV, then reload the weather table from
+    that file with detected types, replacing the table in full.
+
+    ``table`` is the weather table's folder (default ``out_dir/weather``).
+    Detected types are conformed to the table's declared types (a column
+    that is empty throughout would otherwise be detected as text).
+    """
+    out_dir = out_dir or new_run_dir(spark, "publish_weather")
+    csv_path = f"{out_dir}/weather_csv"
+    write_csv(climatology(spark, root, start, end), csv_path)
+    reloaded = read_inferred_csv(spark, csv_path)
+    declared = spark.createDataFrame([], SCHEMAS["weather"]).schema
+    if not set(declared.fieldNames()) <= set(reloaded.columns):
+        reloaded = spark.createDataFrame([], declared)
+    conformed = reloaded.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    return replace_table(conformed, table or f"{out_dir}/weather")
+
+
 def nearest_stations(spark: SparkSession, root: str, cnt: int = 10) -> DataFrame:
     """For every city, its ``cnt`` nearest weather stations, nearest first."""
     t = Tables(spark, root)

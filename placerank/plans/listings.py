@@ -173,17 +173,24 @@ def page_rejects_of(pages: DataFrame) -> DataFrame:
 # Joining, rejecting, appending
 # ----------------------------------------------------------------------------
 
-def _joined_with_text(feed: DataFrame, pages: DataFrame, searches: DataFrame) -> DataFrame:
-    """Typed feed rows joined to page features of the searches' pages; keeps
-    the raw id text for reporting."""
+def manifest_page_features_of(pages: DataFrame, searches: DataFrame) -> DataFrame:
+    """Page features (``_page_id, bedrooms, square_feet``) of the pages the
+    saved searches read; pages of other URLs are ignored."""
     urls = page_manifest_of(searches).select("url").distinct()
-    features = extract_page_features_of(pages.join(urls, "url", "left_semi")).select(
+    return extract_page_features_of(pages.join(urls, "url", "left_semi")).select(
         F.col("id").alias("_page_id"), "bedrooms", "square_feet"
     )
+
+
+def join_features_of(feed: DataFrame, features: DataFrame) -> DataFrame:
+    """Typed feed rows joined to page features on the exact id text; keeps the
+    raw id text for reporting.  Every matching pair is a row."""
     clean = clean_listing_feed_of(feed)
-    return clean.join(features, clean["id_text"] == features["_page_id"]).select(
-        "id_text", *JOINED_COLUMNS
-    )
+    return clean.join(features, clean["id_text"] == features["_page_id"]).select("id_text", *JOINED_COLUMNS)
+
+
+def _joined_with_text(feed: DataFrame, pages: DataFrame, searches: DataFrame) -> DataFrame:
+    return join_features_of(feed, manifest_page_features_of(pages, searches))
 
 
 def join_listing_features_of(feed: DataFrame, pages: DataFrame, searches: DataFrame) -> DataFrame:
@@ -294,49 +301,64 @@ def new_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     return new_listing_rows_of(joined, t.listings)
 
 
-def ingest_batch(
-    feed: DataFrame, pages: DataFrame, searches: DataFrame, target: str, run_dir: str
-) -> DataFrame:
-    """Append the unseen, well-typed postings of ``feed`` to the table at ``target``.
+def read_listing_table(spark: SparkSession, path: str) -> DataFrame:
+    """The listing table at ``path``: every Parquet file below it.
+
+    Each ingest run writes its rows into its own sub-folder, so a run can be
+    replaced as a unit (see ``ingest_into``).
+    """
+    return spark.read.schema(SCHEMAS["listings"]).option("recursiveFileLookup", "true").parquet(path)
 
-    The rows to append are computed against the table as it stands and
-    written to ``run_dir/appended`` before anything is appended, so the
-    result does not depend on the append; rejects go to ``run_dir``.
-    Returns the appended rows (read back from ``run_dir/appended``).
+
+def ingest_into(
+    feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str, pages: DataFrame | None = None
+) -> DataFrame:
+    """Ingest ``feed`` into the listing table at ``target`` as sub-folder ``part``.
+
+    New rows are computed against the table as it stands, leaving out any
+    earlier attempt of the same ``part``, and staged in ``work_dir`` before
+    ``target/part`` is replaced with them.  Re-running a part therefore
+    rewrites the same rows instead of adding them twice.  Rejects of the feed
+    (and, when ``pages`` is given, page rejects) are written to ``work_dir``.
+    Returns the rows of ``target/part``.
     """
     spark = feed.sparkSession
-    stored = spark.read.schema(SCHEMAS["listings"]).parquet(target)
-    joined = _joined_with_text(feed, pages, searches)
-    appended_path = f"{run_dir}/appended"
-    as_stored_listings(new_listing_rows_of(joined, stored)).write.mode("overwrite").parquet(appended_path)
+    own_folder = f"/{part}/"
+    stored = read_listing_table(spark, target).where(~F.col("_metadata.file_path").contains(own_folder))
+    joined = join_features_of(feed, features)
+    staged = f"{work_dir}/staged/{part}"
+    as_stored_listings(new_listing_rows_of(joined, stored)).write.mode("overwrite").parquet(staged)
     feed_rejects_of(feed).unionByName(insert_rejects_of(joined, stored)).write.mode("overwrite").parquet(
-        f"{run_dir}/listing_rejects"
+        f"{work_dir}/listing_rejects/{part}"
     )
-    page_rejects_of(pages).write.mode("overwrite").parquet(f"{run_dir}/page_rejects")
-    appended = spark.read.schema(SCHEMAS["listings"]).parquet(appended_path)
-    appended.write.mode("append").parquet(target)
-    return appended
+    if pages is not None:
+        page_rejects_of(pages).write.mode("overwrite").parquet(f"{work_dir}/page_rejects")
+    spark.read.schema(SCHEMAS["listings"]).parquet(staged).write.mode("overwrite").parquet(f"{target}/{part}")
+    return spark.read.schema(SCHEMAS["listings"]).parquet(f"{target}/{part}")
 
 
 def seed_target(spark: SparkSession, root: str, run_dir: str) -> str:
     """A writable copy of the stored listing table for one run; returns its path."""
     target = f"{run_dir}/listings"
-    read_table(spark, root, "listings").write.mode("overwrite").parquet(target)
+    read_table(spark, root, "listings").write.mode("overwrite").parquet(f"{target}/seed")
     return target
 
 
 def ingest_listings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append unseen feed postings, with page features, to the listing table.
 
-    ``target`` is the listing table to append to; by default a fresh copy of
-    the stored table under the session's work folder, so the input folder is
-    never modified.  Rejects and page rejects are written beside it.
+    ``target`` is the listing table folder to append to; by default a fresh
+    copy of the stored table under the session's work folder, so the input
+    folder is never modified.  Rejects and page rejects are written to the
+    run's work folder.  Returns the appended rows.
     """
     t = Tables(spark, root)
     run_dir = new_run_dir(spark, "ingest_listings")
     if target is None:
         target = seed_target(spark, root, run_dir)
-    return ingest_batch(t.listing_feed, t.listing_pages, t.searches, target, run_dir)
+    features = manifest_page_features_of(t.listing_pages, t.searches)
+    part = "run-" + run_dir.rsplit("-", 1)[-1]
+    return ingest_into(t.listing_feed, features, target, part, run_dir, pages=t.listing_pages)
 
 
 def top_listings(spark: SparkSession, root: str, salt_buckets: int = 32) -> DataFrame:

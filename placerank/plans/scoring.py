@@ -483,18 +483,22 @@ def _profile_grid_columns(p: Column) -> dict[str, Column]:
     }
 
 
+PROFILE_METRIC_PREFIX = "m_"
 N_PROFILES = len(BEDROOMS) * len(COMMUTE_COLUMNS) * 2 ** 4 * len(PRIORITY_COLUMNS) ** 3
 
 
-def rank_all_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Every city ranked under each of the 16,384 valid preference profiles.
+def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Every (profile, city) pair with the city's six normalised metrics under
+    that profile (before priority weights): ``profile`` number, the nine
+    profile values, ``city_id`` and the six metric columns.
 
     Each metric has only a few variants (4 bedroom counts, 2 orientations of
     diversity and education, 4 commute modes, 4 weather preference pairs), so
-    all 19 variant columns are computed once per city, normalised once, and
-    the per-profile score is a projection over the per-city row.  The city
-    rows are spread over the cluster before each is expanded into one row per
-    profile; positions are then assigned within each profile.
+    all 19 variant columns are computed once per city and normalised once;
+    the per-profile values are then a projection over the per-city row.  The
+    city rows are spread over the cluster before each is expanded into one
+    row per profile.  Metric columns carry the prefix ``m_`` (the profile has
+    its own ``commute``, ``diversity`` and ``education`` columns).
     """
     t = Tables(spark, root)
     means = city_season_means_of(
@@ -542,34 +546,225 @@ def rank_all_profiles(spark: SparkSession, root: str) -> DataFrame:
             expr = F.when(cond, col) if expr is None else expr.when(cond, col)
         return expr
 
+    commute_index = F.array_position(F.array(*[F.lit(c) for c in _COMMUTES]), F.col("commute")) - 1
+    weather_pair = F.concat_ws("_", F.col("summer"), F.col("winter"))
     metric = {
         "rental_score": choose("rent", BEDROOMS, F.col("bedrooms")),
         "income_score": F.col("income_score"),
         "diversity": choose("diversity", LEVEL_PREFERENCES, F.col("diversity")),
         "education": choose("education", LEVEL_PREFERENCES, F.col("education")),
-        "commute": choose("commute", range(len(_COMMUTES)), F.array_position(
-            F.array(*[F.lit(c) for c in _COMMUTES]), F.col("commute")) - 1),
-        "weather": None,
+        "commute": choose("commute", range(len(_COMMUTES)), commute_index),
+        "weather": choose("weather", [f"{s}_{w}" for s, w in product(TEMPERATURE_PREFERENCES, TEMPERATURE_PREFERENCES)],
+                          weather_pair),
     }
-    weather_expr = None
-    for s, w in product(TEMPERATURE_PREFERENCES, TEMPERATURE_PREFERENCES):
-        cond = (F.col("summer") == s) & (F.col("winter") == w)
-        col = F.col(f"weather_{s}_{w}")
-        weather_expr = F.when(cond, col) if weather_expr is None else weather_expr.when(cond, col)
-    metric["weather"] = weather_expr
-
-    # Priority multipliers, applied in the order first, second, third.
-    weighted = {}
-    for m, value in metric.items():
-        for slot, w in zip(("first", "second", "third"), (3.0, 2.0, 1.25)):
-            if m in PRIORITY_COLUMNS.values():
-                choice = [k for k, v in PRIORITY_COLUMNS.items() if v == m][0]
+    return expanded.select(
+        "profile", *prof.keys(), "city_id", *[metric[m].alias(PROFILE_METRIC_PREFIX + m) for m in METRICS]
+    )
+
+
+def weight_by_profile(df: DataFrame) -> DataFrame:
+    """Apply each row's own priorities (columns first, second, third) to its
+    ``m_`` metrics, in the order first, second, third, as ``apply_priorities``
+    does."""
+    out = {}
+    for m in METRICS:
+        value = F.col(PROFILE_METRIC_PREFIX + m)
+        for choice, col in PRIORITY_COLUMNS.items():
+            if col != m:
+                continue
+            for slot, w in zip(("first", "second", "third"), (3.0, 2.0, 1.25)):
                 value = F.when(F.col(slot) == F.lit(choice), value * F.lit(w)).otherwise(value)
-        weighted[m] = value
-    scored = expanded.select(
-        "profile", *prof.keys(), "city_id", total_score([weighted[m] for m in METRICS]).alias("score")
+        out[PROFILE_METRIC_PREFIX + m] = value
+    return df.withColumns(out)
+
+
+PROFILE_COLUMNS = ["bedrooms", "commute", "summer", "winter", "diversity", "education", "first", "second", "third"]
+
+
+def rank_all_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every city ranked under each of the 16,384 valid preference profiles.
+
+    Scores are those ``rank_cities`` gives; positions are assigned within each
+    profile (one window partition per profile, a few hundred rows each).
+    """
+    weighted = weight_by_profile(profile_city_metrics(spark, root))
+    scored = weighted.select(
+        "profile", *PROFILE_COLUMNS, "city_id",
+        total_score([F.col(PROFILE_METRIC_PREFIX + m) for m in METRICS]).alias("score"),
     )
     by_profile = Window.partitionBy("profile").orderBy(F.col("score").desc(), F.col("city_id").asc())
     return scored.select(
-        *prof.keys(), "city_id", "score", F.row_number().over(by_profile).alias("position")
+        *PROFILE_COLUMNS, "city_id", "score", F.row_number().over(by_profile).alias("position")
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default profile, over views named like the
+# tables.  ``_SAFE_DIV`` spells out "NULL on a zero divisor".
+# ----------------------------------------------------------------------------
+
+def _safe_div(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
+
+
+FILTER_RENTALS_SQL = """
+SELECT id, site, price, bedrooms, square_feet FROM listings
+WHERE price > 100 AND bedrooms IS NOT NULL AND square_feet IS NOT NULL AND bedrooms = 2
+"""
+
+RENTAL_RATIO_BY_SITE_SQL = f"""
+SELECT site, avg({_safe_div('price', 'square_feet')} * bedrooms) AS rental_score, count(*) AS kept
+FROM ({FILTER_RENTALS_SQL}) GROUP BY site
+"""
+
+SCORE_RENTALS_SQL = f"""
+SELECT c.city_id, r.rental_score FROM ({RENTAL_RATIO_BY_SITE_SQL}) r JOIN cities c ON r.site = c.city
+"""
+
+RENTAL_SCORES_ALL_BEDROOMS_SQL = f"""
+SELECT c.city_id, CAST(r.bedrooms AS INT) AS bedrooms, r.rental_score FROM (
+  SELECT site, bedrooms, avg({_safe_div('price', 'square_feet')} * bedrooms) AS rental_score
+  FROM listings WHERE price > 100 AND square_feet IS NOT NULL AND bedrooms IN (1, 2, 3, 4)
+  GROUP BY site, bedrooms) r
+JOIN cities c ON r.site = c.city
+"""
+
+APPROX_RENT_QUANTILES_SQL = f"""
+SELECT site, count(*) AS n,
+       quantile_disc(ratio, 0.5) AS p50, quantile_disc(ratio, 0.9) AS p90
+FROM (SELECT site, {_safe_div('price', 'square_feet')} * bedrooms AS ratio FROM ({FILTER_RENTALS_SQL}))
+WHERE ratio IS NOT NULL GROUP BY site
+"""
+
+INCOME_BY_CITY_SQL = f"""
+WITH j AS (SELECT z.city_id, i.bracket, i.agi FROM income i JOIN zip_codes z ON i.zip = z.zip),
+     l AS (SELECT city_id, bracket, sum(agi) AS agi FROM j GROUP BY city_id, bracket),
+     t AS (SELECT city_id, sum(agi) AS total FROM j GROUP BY city_id)
+SELECT l.city_id, l.bracket, l.agi, {_safe_div('l.agi', 't.total')} AS pct
+FROM l JOIN t ON l.city_id = t.city_id
+"""
+
+_WEIGHT_SQL = (
+    "CASE WHEN bracket = '$1 under $25,000' THEN 1 WHEN bracket = '$25,000 under $50,000' THEN 2 "
+    "WHEN bracket = '$50,000 under $75,000' THEN 3 WHEN bracket = '$75,000 under $100,000' THEN 4 "
+    "WHEN bracket = '$100,000 under $200,000' THEN 5 WHEN bracket = '$200,000 or more' THEN 6 ELSE 0 END"
+)
+
+INCOME_WEIGHT_TERMS_SQL = f"""
+SELECT city_id, bracket, CAST({_WEIGHT_SQL} AS INT) AS weight, pct * ({_WEIGHT_SQL}) AS term
+FROM ({INCOME_BY_CITY_SQL})
+"""
+
+SCORE_INCOME_SQL = f"""
+SELECT city_id, coalesce(sum(term), 0.0) AS income_score FROM ({INCOME_WEIGHT_TERMS_SQL}) GROUP BY city_id
+"""
+
+INCOME_DISTRIBUTION_SQL = f"""
+WITH s AS ({INCOME_BY_CITY_SQL}),
+     w AS (SELECT city_id,
+             max(CASE WHEN bracket = '$1 under $25,000' THEN pct * 100.0 END) AS pct_under_25k,
+             max(CASE WHEN bracket = '$25,000 under $50,000' THEN pct * 100.0 END) AS pct_25k_50k,
+             max(CASE WHEN bracket = '$50,000 under $75,000' THEN pct * 100.0 END) AS pct_50k_75k,
+             max(CASE WHEN bracket = '$75,000 under $100,000' THEN pct * 100.0 END) AS pct_75k_100k,
+             max(CASE WHEN bracket = '$100,000 under $200,000' THEN pct * 100.0 END) AS pct_100k_200k,
+             max(CASE WHEN bracket = '$200,000 or more' THEN pct * 100.0 END) AS pct_200k_plus
+           FROM s GROUP BY city_id)
+SELECT c.city_id, c.formatted_name, w.pct_under_25k, w.pct_25k_50k, w.pct_50k_75k, w.pct_75k_100k,
+       w.pct_100k_200k, w.pct_200k_plus, CAST(row_number() OVER (ORDER BY c.city_id) AS INT) AS position
+FROM cities c LEFT JOIN w ON c.city_id = w.city_id
+"""
+
+CITY_DEMOGRAPHICS_SQL = """
+SELECT c.city_id, d.diversity, d.education, d.transit AS commute
+FROM demographics d JOIN cities c ON d.city = c.city
+"""
+
+CITY_SEASON_MEANS_SQL = f"""
+SELECT c.city_id, w.season, c.formatted_name, avg(w.tavg) AS tavg, avg(w.tmin) AS tmin, avg(w.tmax) AS tmax
+FROM ({climate.BUILD_CLIMATOLOGY_SQL}) w JOIN cities c ON w.city = c.city
+WHERE w.season IN ('Summer', 'Winter')
+GROUP BY c.city_id, w.season, c.formatted_name
+"""
+
+SEASON_WEATHER_INDEX_SQL = f"""
+WITH i AS (
+  SELECT city_id, season,
+         CASE WHEN season = 'Winter' THEN tavg + 0.5 * tmin + 0.5 * tmax
+              ELSE -(tavg + 0.5 * tmin + 0.5 * tmax) END AS "index"
+  FROM ({CITY_SEASON_MEANS_SQL})),
+     b AS (SELECT season, min("index") AS lo, max("index") AS hi FROM i GROUP BY season)
+SELECT i.city_id, i.season, i."index", {_safe_div('i."index" - b.lo', 'b.hi - b.lo')} AS norm
+FROM i JOIN b ON i.season = b.season
+"""
+
+SCORE_WEATHER_SQL = f"""
+SELECT city_id, max(CASE WHEN season = 'Summer' THEN norm END)
+                + max(CASE WHEN season = 'Winter' THEN norm END) AS weather
+FROM ({SEASON_WEATHER_INDEX_SQL}) GROUP BY city_id
+"""
+
+WEATHER_SCORES_ALL_PREFERENCES_SQL = f"""
+WITH raw AS (SELECT city_id, season, tavg + 0.5 * tmin + 0.5 * tmax AS x FROM ({CITY_SEASON_MEANS_SQL})),
+     o AS (SELECT city_id, season, p.pref, CASE WHEN p.pref = 'Warmer' THEN x ELSE -x END AS idx
+           FROM raw, (VALUES ('Warmer'), ('Cooler')) p(pref)),
+     b AS (SELECT season, pref, min(idx) AS lo, max(idx) AS hi FROM o GROUP BY season, pref),
+     n AS (SELECT o.city_id, o.season, o.pref, {_safe_div('o.idx - b.lo', 'b.hi - b.lo')} AS norm
+           FROM o JOIN b ON o.season = b.season AND o.pref = b.pref),
+     pc AS (SELECT city_id,
+              max(CASE WHEN season = 'Summer' AND pref = 'Warmer' THEN norm END) AS sw,
+              max(CASE WHEN season = 'Summer' AND pref = 'Cooler' THEN norm END) AS sc,
+              max(CASE WHEN season = 'Winter' AND pref = 'Warmer' THEN norm END) AS ww,
+              max(CASE WHEN season = 'Winter' AND pref = 'Cooler' THEN norm END) AS wc
+            FROM n GROUP BY city_id)
+SELECT s.summer, w.winter, pc.city_id,
+       CASE s.summer WHEN 'Warmer' THEN sw ELSE sc END + CASE w.winter WHEN 'Warmer' THEN ww ELSE wc END AS weather
+FROM pc, (VALUES ('Warmer'), ('Cooler')) s(summer), (VALUES ('Warmer'), ('Cooler')) w(winter)
+"""
+
+CITY_METRICS_SQL = f"""
+WITH r AS ({SCORE_RENTALS_SQL}), inc AS ({SCORE_INCOME_SQL}), d AS ({CITY_DEMOGRAPHICS_SQL}),
+     w AS ({SCORE_WEATHER_SQL}),
+     ids AS (SELECT city_id FROM cities UNION SELECT city_id FROM r UNION SELECT city_id FROM inc
+             UNION SELECT city_id FROM d UNION SELECT city_id FROM w)
+SELECT ids.city_id, c.formatted_name, r.rental_score, inc.income_score, d.diversity, d.education,
+       d.commute, w.weather
+FROM ids LEFT JOIN cities c ON ids.city_id = c.city_id LEFT JOIN r ON ids.city_id = r.city_id
+LEFT JOIN inc ON ids.city_id = inc.city_id LEFT JOIN d ON ids.city_id = d.city_id
+LEFT JOIN w ON ids.city_id = w.city_id
+"""
+
+
+def _norm_sql(c: str) -> str:
+    return _safe_div(f"m.{c} - b.lo_{c}", f"b.hi_{c} - b.lo_{c}") + f" AS {c}"
+
+
+NORMALIZED_METRICS_SQL = f"""
+WITH m AS ({CITY_METRICS_SQL}),
+     b AS (SELECT {', '.join(f'min({c}) AS lo_{c}, max({c}) AS hi_{c}' for c in METRICS)} FROM m)
+SELECT m.city_id, m.formatted_name, {', '.join(_norm_sql(c) for c in METRICS)}
+FROM m, b
+"""
+
+# Default priorities: Weather first (x3), Commute second (x2), Diversity third (x1.25).
+WEIGHTED_METRICS_SQL = f"""
+WITH n AS ({NORMALIZED_METRICS_SQL}),
+     w AS (SELECT city_id, formatted_name, rental_score, income_score, diversity * 1.25::DOUBLE AS diversity,
+                  education, commute * 2.0 AS commute, weather * 3.0 AS weather FROM n)
+SELECT city_id, rental_score, income_score, diversity, education, commute, weather,
+       round_even((0.0 + coalesce(rental_score, 0.0) + coalesce(income_score, 0.0) + coalesce(diversity, 0.0)
+                   + coalesce(education, 0.0) + coalesce(commute, 0.0) + coalesce(weather, 0.0)) * 1000, 0)
+       / 1000 AS score
+FROM w
+"""
+
+RANK_CITIES_SQL = f"""
+WITH s AS ({WEIGHTED_METRICS_SQL})
+SELECT s.city_id, c.formatted_name, s.score,
+       CAST(row_number() OVER (ORDER BY s.score DESC, s.city_id) AS INT) AS position
+FROM s LEFT JOIN cities c ON s.city_id = c.city_id
+"""
+
+TOP_CITY_SQL = f"""
+SELECT formatted_name, score, 'Looks like you''re landing in ' || formatted_name || '!' AS headline
+FROM ({RANK_CITIES_SQL}) WHERE position = 1
+"""
