@@ -304,9 +304,9 @@ LISTING_NEAREST_STATION_SQL = f"""
 SELECT id, site, station, distance_km FROM (
   SELECT l.id, l.site, s.station,
          {_HAVERSINE_SQL.format(lat1='l.latitude', lon1='l.longitude', lat2='s.lat', lon2='s.lon')} AS distance_km,
-         row_number() OVER (PARTITION BY l.rowid ORDER BY
+         row_number() OVER (PARTITION BY l.rid ORDER BY
            {_HAVERSINE_SQL.format(lat1='l.latitude', lon1='l.longitude', lat2='s.lat', lon2='s.lon')}, s.station) AS rn
-  FROM listings l, stations s
+  FROM (SELECT *, row_number() OVER () AS rid FROM listings) l, stations s
   WHERE l.latitude IS NOT NULL AND l.longitude IS NOT NULL
     AND NOT (l.latitude = 0.0 AND l.longitude = 0.0))
 WHERE rn = 1

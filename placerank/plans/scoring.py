@@ -306,7 +306,7 @@ def season_weather_index_of(means: DataFrame, summer: str = "Cooler", winter: st
         "city_id", "season",
         F.when(warmer, temperature_index()).otherwise(-temperature_index()).alias("index"),
     )
-    return normalize_within(idx, "index", ["season"], "norm")
+    return normalize_within(idx, "index", ["season"], "norm").select("city_id", "season", "index", "norm")
 
 
 def score_weather_of(index: DataFrame) -> DataFrame:
