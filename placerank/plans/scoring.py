@@ -382,22 +382,30 @@ def weather_scores_all_preferences(spark: SparkSession, root: str) -> DataFrame:
 # Merge, normalise, weight, rank
 # ----------------------------------------------------------------------------
 
-def city_metrics(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
-    """The six raw metrics of one profile, one row per city id known to any source."""
-    t = Tables(spark, root)
-    means = city_season_means_of(
-        climate.climatology_of(t.daily_weather, t.cities, climate.DEFAULT_START, climate.DEFAULT_END), t.cities
-    )
+def city_metrics_of(
+    cities: DataFrame, listings: DataFrame, income: DataFrame, zip_codes: DataFrame, demographics: DataFrame,
+    weather: DataFrame, profile: Profile = Profile(),
+) -> DataFrame:
+    """The six raw metrics of one profile, one row per city id known to any
+    source; ``weather`` is the per-city seasonal normals table."""
+    means = city_season_means_of(weather, cities)
     frames = [
-        t.cities.select("city_id", "formatted_name"),
-        score_rentals_of(t.listings, t.cities, profile.bedrooms),
-        score_income_of(t.income, t.zip_codes),
-        city_demographics_of(t.demographics, t.cities, profile.diversity, profile.education, profile.commute),
+        cities.select("city_id", "formatted_name"),
+        score_rentals_of(listings, cities, profile.bedrooms),
+        score_income_of(income, zip_codes),
+        city_demographics_of(demographics, cities, profile.diversity, profile.education, profile.commute),
         score_weather_of(season_weather_index_of(means, profile.summer, profile.winter)),
     ]
     return outer_merge(frames, "city_id").select("city_id", "formatted_name", *METRICS)
 
 
+def city_metrics(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
+    """The six raw metrics of one profile, one row per city id known to any source."""
+    t = Tables(spark, root)
+    weather = climate.climatology_of(t.daily_weather, t.cities, climate.DEFAULT_START, climate.DEFAULT_END)
+    return city_metrics_of(t.cities, t.listings, t.income, t.zip_codes, t.demographics, weather, profile)
+
+
 def normalized_metrics(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
     """Each metric min-max normalised over all cities."""
     return normalize_columns(city_metrics(spark, root, profile), METRICS)
@@ -420,11 +428,32 @@ def total_score(cols: list[Column]) -> Column:
     return round_half_even(sum_skipping_nulls(cols), 3)
 
 
-def _weighted(spark: SparkSession, root: str, profile: Profile) -> DataFrame:
-    weighted = apply_priorities(normalized_metrics(spark, root, profile), profile.priorities)
+def scored_of(metrics: DataFrame, priorities: tuple[str, str, str]) -> DataFrame:
+    """Normalise, weight and sum merged city metrics into ``score``."""
+    weighted = apply_priorities(normalize_columns(metrics, METRICS), priorities)
     return weighted.withColumn("score", total_score([F.col(m) for m in METRICS]))
 
 
+def ranked_of(scored: DataFrame) -> DataFrame:
+    """``city_id, formatted_name, score, position`` (1 = best, ties by city id)."""
+    return dimension_position(
+        scored.select("city_id", "formatted_name", "score"), [F.col("score").desc(), F.col("city_id").asc()]
+    )
+
+
+def headline_of(scored: DataFrame) -> DataFrame:
+    """The best row of a scored table as a headline (top-1, no global sort)."""
+    best = scored.orderBy(F.col("score").desc(), F.col("city_id").asc()).limit(1)
+    return best.select(
+        "formatted_name", "score",
+        F.concat(F.lit(HEADLINE_PREFIX), F.col("formatted_name"), F.lit("!")).alias("headline"),
+    )
+
+
+def _weighted(spark: SparkSession, root: str, profile: Profile) -> DataFrame:
+    return scored_of(city_metrics(spark, root, profile), profile.priorities)
+
+
 def weighted_metrics(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
     """Priority-weighted normalised metrics and their rounded sum per city."""
     return _weighted(spark, root, profile).select("city_id", *METRICS, "score")
@@ -432,21 +461,12 @@ def weighted_metrics(spark: SparkSession, root: str, profile: Profile = Profile(
 
 def rank_cities(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
     """Every city ranked for one profile, best first (position 1)."""
-    scored = _weighted(spark, root, profile).select("city_id", "formatted_name", "score")
-    return dimension_position(scored, [F.col("score").desc(), F.col("city_id").asc()])
+    return ranked_of(_weighted(spark, root, profile))
 
 
 def top_city(spark: SparkSession, root: str, profile: Profile = Profile()) -> DataFrame:
     """The headline naming the best city for one profile."""
-    best = (
-        _weighted(spark, root, profile)
-        .orderBy(F.col("score").desc(), F.col("city_id").asc())
-        .limit(1)
-    )
-    return best.select(
-        "formatted_name", "score",
-        F.concat(F.lit(HEADLINE_PREFIX), F.col("formatted_name"), F.lit("!")).alias("headline"),
-    )
+    return headline_of(_weighted(spark, root, profile))
 
 
 # ----------------------------------------------------------------------------
