@@ -431,3 +431,37 @@ JOIN (SELECT site, area, category FROM searches ORDER BY search_id LIMIT 1) s
 APPROX_DISTINCT_POSTINGS_SQL = """
 SELECT site, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM listing_feed GROUP BY site
 """
+
+# Number text as the feed typing reads it: an optionally signed integer, or a
+# decimal with optional exponent, with surrounding white space allowed.
+_INTEGER_SQL = r"'^\s*[+-]?[0-9]+\s*$'"
+_DECIMAL_SQL = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+_PRICE_REST_SQL = "replace(substr(price, 2), ',', '')"
+
+CLEAN_LISTING_FEED_SQL = f"""
+SELECT id AS id_text, CAST(trim(id) AS BIGINT) AS id, CAST(trim(repost_of) AS BIGINT) AS repost_of,
+       name, url, datetime AS create_date, last_updated,
+       CAST(trim({_PRICE_REST_SQL}) AS DOUBLE) AS price, "where" AS where_, has_image,
+       CASE WHEN geotag IS NULL THEN 0.0 ELSE geotag[1] END AS latitude,
+       CASE WHEN geotag IS NULL THEN 0.0 ELSE geotag[2] END AS longitude,
+       site, area, category
+FROM listing_feed
+WHERE regexp_matches(id, {_INTEGER_SQL})
+  AND (repost_of IS NULL OR regexp_matches(repost_of, {_INTEGER_SQL}))
+  AND (price IS NULL OR regexp_matches({_PRICE_REST_SQL}, {_DECIMAL_SQL}))
+"""
+
+TOP_LISTINGS_SQL = f"""
+WITH ranked AS (
+  SELECT s.search_id, s."limit", f.id, f.price, f.create_date, f.last_updated,
+         row_number() OVER (
+           PARTITION BY s.search_id
+           ORDER BY CASE WHEN s.sort_by = 'newest' THEN f.create_date END DESC NULLS LAST,
+                    CASE WHEN s.sort_by = 'price_asc' THEN f.price END ASC NULLS LAST,
+                    CASE WHEN s.sort_by = 'price_desc' THEN f.price END DESC NULLS LAST,
+                    f.id ASC NULLS LAST, f.last_updated DESC NULLS LAST, f.price ASC NULLS LAST) AS rank
+  FROM searches s JOIN ({CLEAN_LISTING_FEED_SQL}) f
+    ON f.site = s.site AND f.area = s.area AND f.category = s.category)
+SELECT search_id, CAST(rank AS INT) AS rank, id, price, create_date, last_updated
+FROM ranked WHERE rank <= "limit"
+"""

@@ -29,8 +29,7 @@ from placerank.plans.scoring import (
     PROFILE_COLUMNS,
     PROFILE_METRIC_PREFIX,
     profile_city_metrics,
-    total_score,
-    weight_by_profile,
+    profile_score,
 )
 
 SLOTS = ("first", "second", "third")
@@ -51,12 +50,9 @@ def fit_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def labelled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    metrics = profile_city_metrics(spark, root)
-    scored = weight_by_profile(metrics).select(
-        "profile", "city_id", total_score([F.col(PROFILE_METRIC_PREFIX + m) for m in METRICS]).alias("score")
-    )
-    rows = metrics.join(scored, ["profile", "city_id"])
-    return fit_features(rows)
+    """Feature rows of every (profile, city) pair, labelled with the ranking
+    score in the same projection (no join back onto the metric rows)."""
+    return fit_features(profile_city_metrics(spark, root).withColumn("score", profile_score()))
 
 
 def held_out(profile_col: str = "profile", fraction_tenths: int = 2):

@@ -582,10 +582,10 @@ def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def weight_by_profile(df: DataFrame) -> DataFrame:
-    """Apply each row's own priorities (columns first, second, third) to its
-    ``m_`` metrics, in the order first, second, third, as ``apply_priorities``
-    does."""
+def profile_weighted_metrics() -> dict[str, Column]:
+    """Each ``m_`` metric times its row's own priorities (columns first,
+    second, third), applied in the order first, second, third as
+    ``apply_priorities`` does."""
     out = {}
     for m in METRICS:
         value = F.col(PROFILE_METRIC_PREFIX + m)
@@ -595,7 +595,17 @@ def weight_by_profile(df: DataFrame) -> DataFrame:
             for slot, w in zip(("first", "second", "third"), (3.0, 2.0, 1.25)):
                 value = F.when(F.col(slot) == F.lit(choice), value * F.lit(w)).otherwise(value)
         out[PROFILE_METRIC_PREFIX + m] = value
-    return df.withColumns(out)
+    return out
+
+
+def weight_by_profile(df: DataFrame) -> DataFrame:
+    """Replace the ``m_`` metrics by their priority-weighted values."""
+    return df.withColumns(profile_weighted_metrics())
+
+
+def profile_score() -> Column:
+    """The rounded ranking score of a (profile, city) row of ``m_`` metrics."""
+    return total_score(list(profile_weighted_metrics().values()))
 
 
 PROFILE_COLUMNS = ["bedrooms", "commute", "summer", "winter", "diversity", "education", "first", "second", "third"]
@@ -607,10 +617,8 @@ def rank_all_profiles(spark: SparkSession, root: str) -> DataFrame:
     Scores are those ``rank_cities`` gives; positions are assigned within each
     profile (one window partition per profile, a few hundred rows each).
     """
-    weighted = weight_by_profile(profile_city_metrics(spark, root))
-    scored = weighted.select(
-        "profile", *PROFILE_COLUMNS, "city_id",
-        total_score([F.col(PROFILE_METRIC_PREFIX + m) for m in METRICS]).alias("score"),
+    scored = profile_city_metrics(spark, root).select(
+        "profile", *PROFILE_COLUMNS, "city_id", profile_score().alias("score")
     )
     by_profile = Window.partitionBy("profile").orderBy(F.col("score").desc(), F.col("city_id").asc())
     return scored.select(

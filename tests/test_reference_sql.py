@@ -1,12 +1,12 @@
 """Every query with reference SQL returns exactly the SQL's rows (floats to
-nine significant digits) on the sample tables."""
+nine significant digits) on the sample tables and on the dirty tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from placerank.plans import climate, listings, scoring
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, run_sql
 
 CASES = [
     ("scan_daily_range", climate.scan_daily_range, climate.SCAN_DAILY_RANGE_SQL),
@@ -42,6 +42,8 @@ CASES = [
     ("top_city", scoring.top_city, scoring.TOP_CITY_SQL),
     ("scan_listing_feed", listings.scan_listing_feed, listings.SCAN_LISTING_FEED_SQL),
     ("page_manifest", listings.page_manifest, listings.PAGE_MANIFEST_SQL),
+    ("clean_listing_feed", listings.clean_listing_feed, listings.CLEAN_LISTING_FEED_SQL),
+    ("top_listings", listings.top_listings, listings.TOP_LISTINGS_SQL),
     ("approx_distinct_postings", listings.approx_distinct_postings, listings.APPROX_DISTINCT_POSTINGS_SQL),
 ]
 
@@ -49,3 +51,29 @@ CASES = [
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+# Queries that read the demographics survey, which must name each city once.
+READS_DEMOGRAPHICS = {
+    "city_demographics", "city_metrics", "normalized_metrics", "weighted_metrics", "rank_cities", "top_city",
+}
+
+
+def _repeated_survey_slugs(root: str) -> list[str]:
+    _, rows = run_sql(root, "SELECT city FROM demographics GROUP BY city HAVING count(*) > 1")
+    return [r[0] for r in rows]
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_dirty_tables(spark, odd, name, query, sql):
+    """The same checks on the small tables with nulls, repeated rows and keys.
+
+    Where the survey names a city twice, the queries that read it must fail
+    rather than pick one of the rows.
+    """
+    repeated = _repeated_survey_slugs(odd)
+    if name in READS_DEMOGRAPHICS and repeated:
+        with pytest.raises(Exception, match="demographics holds more than one row"):
+            query(spark, odd).collect()
+    else:
+        assert_same_rows(query(spark, odd), odd, sql)
