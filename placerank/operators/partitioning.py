@@ -1,0 +1,21 @@
+"""Partitioning helpers for inputs whose layout does not fit the work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_thin(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's task slots) when it would otherwise run in fewer.
+
+    A small file written as one row group reads as a single task, which is
+    fine for cheap per-row work but leaves every other core idle when each row
+    carries heavy work (reading a whole HTML page).  A large input already
+    reads as many partitions as it has splits and is returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

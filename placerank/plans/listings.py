@@ -36,9 +36,10 @@ from placerank.functions.listing_text import (
     square_feet_token,
     visible_markup,
 )
+from placerank.operators.partitioning import spread_if_thin
 from placerank.operators.ranking import top_k_per_group
 from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables, read_table, table_path
-from placerank.workspace import new_run_dir
+from placerank.workspace import materialize, new_run_dir
 
 PAGE_SIZE = 120
 BOARD_DOMAIN = "boards.example"
@@ -123,49 +124,100 @@ def page_manifest_of(searches: DataFrame, domain: str = BOARD_DOMAIN) -> DataFra
 def page_parts_of(pages: DataFrame) -> DataFrame:
     """Per page row: its data-id values and each result block's housing tokens."""
     markup = visible_markup("html")
-    return pages.select("url", "fetched_at", markup.alias("_m")).select(
+    return spread_if_thin(pages).select("url", "fetched_at", markup.alias("_m")).select(
         "url", "fetched_at",
         data_ids(F.col("_m")).alias("ids"),
         F.transform(result_blocks(F.col("_m")), housing_tokens).alias("blocks"),
     )
 
 
+# The page jobs expand arrays with the *outer* generators and drop the empty
+# rows after them.  For a plain explode Catalyst infers a "non-empty array"
+# filter and pushes it below the page reading by copying the reading into it,
+# which reads every page several times; an outer generator infers nothing and
+# the filter on its output stays above it.
+
 def extract_listing_ids_of(pages: DataFrame) -> DataFrame:
     parts = page_parts_of(pages)
-    return parts.select("url", "fetched_at", F.posexplode("ids").alias("pos", "data_id")).select(
-        "url", "fetched_at", F.col("pos").cast("int"), "data_id"
+    return (
+        parts.select("url", "fetched_at", F.posexplode_outer("ids").alias("pos", "data_id"))
+        .where(F.col("pos").isNotNull())
+        .select("url", "fetched_at", F.col("pos").cast("int"), "data_id")
     )
 
 
 def extract_housing_tokens_of(pages: DataFrame) -> DataFrame:
     parts = page_parts_of(pages)
-    blocks = parts.select("url", "fetched_at", F.posexplode("blocks").alias("block", "tokens"))
-    return blocks.select(
-        "url", "fetched_at", F.col("block").cast("int"), F.posexplode("tokens").alias("tok", "token")
-    ).select("url", "fetched_at", "block", F.col("tok").cast("int"), "token")
+    blocks = parts.select("url", "fetched_at", F.posexplode_outer("blocks").alias("block", "tokens")).where(
+        F.col("block").isNotNull()
+    )
+    return (
+        blocks.select("url", "fetched_at", F.col("block").cast("int"), F.posexplode_outer("tokens").alias("tok", "token"))
+        .where(F.col("tok").isNotNull())
+        .select("url", "fetched_at", "block", F.col("tok").cast("int"), "token")
+    )
 
 
 def _block_features(tokens: Column) -> Column:
     return F.struct(bedrooms_token(tokens).alias("bedrooms"), square_feet_token(tokens).alias("square_feet"))
 
 
-def extract_page_features_of(pages: DataFrame) -> DataFrame:
-    """Listing id paired with its block's bedrooms and area text, by position.
+def read_pages_of(pages: DataFrame) -> DataFrame:
+    """Each page row read once: ``url, fetched_at``, the counts ``ids`` and
+    ``blocks``, and ``pairs``, the i-th id with the i-th block's bedrooms and
+    area text (NULL when the counts differ).  Holds no markup, so it is small
+    enough to write once and derive both features and rejects from."""
+    parts = page_parts_of(pages)
+    pairs = F.arrays_zip(F.col("ids").alias("id"), F.transform("blocks", _block_features).alias("f"))
+    return parts.select(
+        "url", "fetched_at",
+        F.size("ids").cast("int").alias("ids"),
+        F.size("blocks").cast("int").alias("blocks"),
+        F.when(F.size("ids") == F.size("blocks"), pairs).alias("pairs"),
+    )
 
-    Pages whose id and block counts differ yield nothing (see page rejects).
-    """
-    parts = page_parts_of(pages).where(F.size("ids") == F.size("blocks"))
-    zipped = F.arrays_zip(F.col("ids").alias("id"), F.transform("blocks", _block_features).alias("f"))
-    return parts.select("url", "fetched_at", F.explode(zipped).alias("z")).select(
+
+def features_of_read_pages(read: DataFrame) -> DataFrame:
+    """``url, fetched_at, id, bedrooms, square_feet`` of pages whose counts agree."""
+    return read.select("url", "fetched_at", F.explode_outer("pairs").alias("z")).where(F.col("z").isNotNull()).select(
         "url", "fetched_at", F.col("z.id").alias("id"), F.col("z.f.bedrooms").alias("bedrooms"),
         F.col("z.f.square_feet").alias("square_feet"),
     )
 
 
+def rejects_of_read_pages(read: DataFrame) -> DataFrame:
+    """``url, fetched_at, ids, blocks`` of pages whose counts differ."""
+    return read.where(F.col("ids") != F.col("blocks")).select("url", "fetched_at", "ids", "blocks")
+
+
+def extract_page_features_of(pages: DataFrame) -> DataFrame:
+    """Listing id paired with its block's bedrooms and area text, by position.
+
+    Pages whose id and block counts differ yield nothing (see page rejects):
+    their ``pairs`` is NULL.
+    """
+    return features_of_read_pages(read_pages_of(pages))
+
+
 def page_rejects_of(pages: DataFrame) -> DataFrame:
-    parts = page_parts_of(pages)
-    return parts.where(F.size("ids") != F.size("blocks")).select(
-        "url", "fetched_at", F.size("ids").cast("int").alias("ids"), F.size("blocks").cast("int").alias("blocks")
+    """Pages whose id and block counts differ.
+
+    Only the counts are read.  The test is an outer ``explode`` of a
+    one-element array rather than a filter: Catalyst pushes a filter below the
+    projection by copying the projected expressions into it, which would read
+    every page twice, while a generator keeps the reading in one projection.
+    """
+    markup = visible_markup("html")
+    counts = spread_if_thin(pages).select("url", "fetched_at", markup.alias("_m")).select(
+        "url", "fetched_at",
+        F.size(data_ids(F.col("_m"))).cast("int").alias("ids"),
+        F.size(result_blocks(F.col("_m"))).cast("int").alias("blocks"),
+    )
+    differ = F.when(
+        F.col("ids") != F.col("blocks"), F.array(F.struct(F.col("ids").alias("ids"), F.col("blocks").alias("blocks")))
+    )
+    return counts.select("url", "fetched_at", F.explode_outer(differ).alias("_c")).where(F.col("_c").isNotNull()).select(
+        "url", "fetched_at", "_c.ids", "_c.blocks"
     )
 
 
@@ -173,15 +225,27 @@ def page_rejects_of(pages: DataFrame) -> DataFrame:
 # Joining, rejecting, appending
 # ----------------------------------------------------------------------------
 
-def manifest_page_features_of(pages: DataFrame, searches: DataFrame) -> DataFrame:
-    """Page features (``_page_id, bedrooms, square_feet``) of the pages the
-    saved searches read; pages of other URLs are ignored."""
+def page_table_of(pages: DataFrame) -> DataFrame:
+    """``read_pages_of(pages)`` computed once and checkpointed, so later joins
+    neither read the markup again nor move it between tasks."""
+    return materialize(read_pages_of(pages))
+
+
+def manifest_features_of(read: DataFrame, searches: DataFrame) -> DataFrame:
+    """Page features (``_page_id, bedrooms, square_feet``) of the read pages
+    whose URL a saved search reads; pages of other URLs are ignored.  The
+    manifest meets the small feature rows, never the page markup."""
     urls = page_manifest_of(searches).select("url").distinct()
-    return extract_page_features_of(pages.join(urls, "url", "left_semi")).select(
+    return features_of_read_pages(read).join(urls, "url", "left_semi").select(
         F.col("id").alias("_page_id"), "bedrooms", "square_feet"
     )
 
 
+def manifest_page_features_of(pages: DataFrame, searches: DataFrame) -> DataFrame:
+    """Page features of the pages the saved searches read."""
+    return manifest_features_of(page_table_of(pages), searches)
+
+
 def join_features_of(feed: DataFrame, features: DataFrame) -> DataFrame:
     """Typed feed rows joined to page features on the exact id text; keeps the
     raw id text for reporting.  Every matching pair is a row."""
@@ -197,28 +261,33 @@ def join_listing_features_of(feed: DataFrame, pages: DataFrame, searches: DataFr
     return _joined_with_text(feed, pages, searches).select(*JOINED_COLUMNS)
 
 
-def _insert_fails() -> Column:
-    return integer_fails("bedrooms") | integer_fails("square_feet")
+def _unseen(joined: DataFrame, listings: DataFrame) -> DataFrame:
+    """Joined rows whose integer id the stored table lacks, with ``_failed``:
+    the names of the page columns whose text is not an integer."""
+    fails = failed_columns([("bedrooms", integer_fails("bedrooms")), ("square_feet", integer_fails("square_feet"))])
+    unseen = joined.join(listings.select("id").where(F.col("id").isNotNull()), "id", "left_anti")
+    return unseen.withColumn("_failed", fails)
 
 
-def _unseen(joined: DataFrame, listings: DataFrame) -> DataFrame:
-    return joined.join(listings.select("id").where(F.col("id").isNotNull()), "id", "left_anti")
+def _insert_rejects_from(unseen: DataFrame) -> DataFrame:
+    return unseen.where(F.size("_failed") > 0).select(
+        F.lit("insert").alias("stage"), F.col("id_text").alias("id"), "site", "url", F.col("_failed").alias("failed")
+    )
+
+
+def _new_rows_from(unseen: DataFrame) -> DataFrame:
+    return unseen.where(F.size("_failed") == 0).select(*JOINED_COLUMNS)
 
 
 def insert_rejects_of(joined: DataFrame, listings: DataFrame) -> DataFrame:
-    unseen = _unseen(joined, listings)
-    return unseen.where(_insert_fails()).select(
-        F.lit("insert").alias("stage"), F.col("id_text").alias("id"), "site", "url",
-        failed_columns([("bedrooms", integer_fails("bedrooms")), ("square_feet", integer_fails("square_feet"))]).alias(
-            "failed"
-        ),
-    )
+    """Unseen joined rows whose bedrooms or area text is not an integer."""
+    return _insert_rejects_from(_unseen(joined, listings))
 
 
 def new_listing_rows_of(joined: DataFrame, listings: DataFrame) -> DataFrame:
     """Joined rows whose integer id the stored table lacks and whose bedrooms
     and area text are integers (or absent)."""
-    return _unseen(joined, listings).where(~_insert_fails()).select(*JOINED_COLUMNS)
+    return _new_rows_from(_unseen(joined, listings))
 
 
 def as_stored_listings(rows: DataFrame) -> DataFrame:
@@ -310,33 +379,41 @@ def read_listing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["listings"]).option("recursiveFileLookup", "true").parquet(path)
 
 
-def ingest_into(
-    feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str, pages: DataFrame | None = None
-) -> DataFrame:
+def ingest_into(feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str) -> DataFrame:
     """Ingest ``feed`` into the listing table at ``target`` as sub-folder ``part``.
 
     New rows are computed against the table as it stands, leaving out any
-    earlier attempt of the same ``part``, and staged in ``work_dir`` before
-    ``target/part`` is replaced with them.  Re-running a part therefore
-    rewrites the same rows instead of adding them twice.  Rejects of the feed
-    (and, when ``pages`` is given, page rejects) are written to ``work_dir``.
+    earlier attempt of the same ``part``, so re-running a part rewrites the
+    same rows instead of adding them twice.  The unseen joined rows are
+    written once to ``work_dir`` with their failing columns; the appended
+    rows and the rejects (with the feed's own rejects) are both read from
+    there, so the feed is joined and compared with the stored ids once.
     Returns the rows of ``target/part``.
     """
     spark = feed.sparkSession
     own_folder = f"/{part}/"
     stored = read_listing_table(spark, target).where(~F.col("_metadata.file_path").contains(own_folder))
-    joined = join_features_of(feed, features)
-    staged = f"{work_dir}/staged/{part}"
-    as_stored_listings(new_listing_rows_of(joined, stored)).write.mode("overwrite").parquet(staged)
-    feed_rejects_of(feed).unionByName(insert_rejects_of(joined, stored)).write.mode("overwrite").parquet(
+    staged = f"{work_dir}/unseen/{part}"
+    _unseen(join_features_of(feed, features), stored).write.mode("overwrite").parquet(staged)
+    unseen = spark.read.parquet(staged)
+    feed_rejects_of(feed).unionByName(_insert_rejects_from(unseen)).write.mode("overwrite").parquet(
         f"{work_dir}/listing_rejects/{part}"
     )
-    if pages is not None:
-        page_rejects_of(pages).write.mode("overwrite").parquet(f"{work_dir}/page_rejects")
-    spark.read.schema(SCHEMAS["listings"]).parquet(staged).write.mode("overwrite").parquet(f"{target}/{part}")
+    as_stored_listings(_new_rows_from(unseen)).write.mode("overwrite").parquet(f"{target}/{part}")
     return spark.read.schema(SCHEMAS["listings"]).parquet(f"{target}/{part}")
 
 
+def write_page_table(pages: DataFrame, work_dir: str) -> DataFrame:
+    """Read every page once into ``work_dir/pages`` and write the pages whose
+    ids and blocks do not pair to ``work_dir/page_rejects``; returns the
+    written page table."""
+    spark = pages.sparkSession
+    read_pages_of(pages).write.mode("overwrite").parquet(f"{work_dir}/pages")
+    read = spark.read.parquet(f"{work_dir}/pages")
+    rejects_of_read_pages(read).write.mode("overwrite").parquet(f"{work_dir}/page_rejects")
+    return read
+
+
 def seed_target(spark: SparkSession, root: str, run_dir: str) -> str:
     """A writable copy of the stored listing table for one run; returns its path."""
     target = f"{run_dir}/listings"
@@ -356,9 +433,9 @@ def ingest_listings(spark: SparkSession, root: str, target: str | None = None) -
     run_dir = new_run_dir(spark, "ingest_listings")
     if target is None:
         target = seed_target(spark, root, run_dir)
-    features = manifest_page_features_of(t.listing_pages, t.searches)
+    features = manifest_features_of(write_page_table(t.listing_pages, run_dir), t.searches)
     part = "run-" + run_dir.rsplit("-", 1)[-1]
-    return ingest_into(t.listing_feed, features, target, part, run_dir, pages=t.listing_pages)
+    return ingest_into(t.listing_feed, features, target, part, run_dir)
 
 
 def top_listings(spark: SparkSession, root: str, salt_buckets: int = 32) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.plans.listings import ingest_into, manifest_page_features_of, page_rejects_of, read_listing_table
+from placerank.plans.listings import ingest_into, manifest_features_of, read_listing_table, write_page_table
 from placerank.sources.tables import SCHEMAS
 
 BATCH_PREFIX = "stream-batch-"
@@ -47,8 +47,8 @@ def run_listing_stream(
     rejects per micro-batch and the page features of this run.
     """
     features_path = f"{work_dir}/page_features"
-    manifest_page_features_of(pages, searches).write.mode("overwrite").parquet(features_path)
-    page_rejects_of(pages).write.mode("overwrite").parquet(f"{work_dir}/page_rejects")
+    read = write_page_table(pages, work_dir)
+    manifest_features_of(read, searches).write.mode("overwrite").parquet(features_path)
 
     def ingest_micro_batch(batch: DataFrame, batch_id: int) -> None:
         features = spark.read.parquet(features_path)
