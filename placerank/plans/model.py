@@ -8,15 +8,18 @@ the profile number holds out a fifth of the profiles for evaluation, so the
 model is always judged on profiles it never saw.
 
 Features per row: the six normalised metrics (missing as 0) and, for each of
-the four prioritisable metrics, its value times "chosen first", "chosen
-second" and "chosen third".  A linear model over these recovers the priority
-multipliers; compounding repeated priorities are the part it can only
-approximate.  Training is Spark ML's distributed linear regression, one pass
-over the feature rows per iteration.
+the four prioritisable metrics and each non-empty set of priority slots, its
+value when exactly those slots chose it.  Picking a metric twice multiplies
+its weights (first and second give 3 x 2), so one term per set of slots lets
+a linear model express compounding exactly instead of adding the weights.
+Training is Spark ML's distributed linear regression (normal equations: one
+pass over the feature rows to build the Gram matrix).
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -44,8 +47,13 @@ def fit_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
     for m in METRICS:
         cols[f"x_{m}"] = value(m)
     for choice, m in PRIORITY_COLUMNS.items():
-        for slot in SLOTS:
-            cols[f"x_{m}_{slot}"] = F.when(F.col(slot) == F.lit(choice), value(m)).otherwise(F.lit(0.0))
+        for n in range(1, len(SLOTS) + 1):
+            for chosen in combinations(SLOTS, n):
+                exactly = F.lit(True)
+                for slot in SLOTS:
+                    picked = F.col(slot) == F.lit(choice)
+                    exactly = exactly & (picked if slot in chosen else ~picked)
+                cols[f"x_{m}_{'_'.join(chosen)}"] = F.when(exactly, value(m)).otherwise(F.lit(0.0))
     return df.withColumns(cols), list(cols)
 
 
