@@ -73,12 +73,19 @@ def nearest_stations(
     station: str = "station",
     station_lat: str = "lat",
     station_lon: str = "lon",
+    broadcast_max_stations: int = 500_000,
 ) -> DataFrame:
     """For each point (one row per ``keys``), its ``k`` nearest stations.
 
     Returns ``keys..., rank, station, distance_km``; rank is 1-based by
     distance with ties broken by station id.  Points with a NULL coordinate
     and stations with a NULL coordinate take no part.
+
+    The candidate join is keyed on grid cell, and points crowd into a few
+    cells where a city is large.  Up to ``broadcast_max_stations`` stations
+    (about 40 bytes each) the station side is broadcast, so a crowded cell
+    costs no shuffle at all; beyond that it is a shuffle join, whose crowded
+    cells adaptive execution splits across tasks.
     """
     spark = points.sparkSession
     st = stations.select(
@@ -133,9 +140,10 @@ def nearest_stations(
         # NULL means no station can lie beyond the box in that direction.
         bound = F.least(lat_bound, lon_bound)
 
+        station_side = F.broadcast(st_cells) if n_stations <= broadcast_max_stations else st_cells
         cand = (
             pts.select("*", bound.alias("_bound"), F.explode(cells).alias("_cell"))
-            .join(st_cells, "_cell")
+            .join(station_side, "_cell")
             .withColumn("distance_km", haversine_km("_plat", "_plon", "_slat", "_slon"))
         )
         by_point = Window.partitionBy(*keys)
