@@ -504,6 +504,8 @@ def _profile_grid_columns(p: Column) -> dict[str, Column]:
 
 
 PROFILE_METRIC_PREFIX = "m_"
+PROFILE_RANGE = "profile_range"
+MAX_PROFILE_RANGES = 256
 N_PROFILES = len(BEDROOMS) * len(COMMUTE_COLUMNS) * 2 ** 4 * len(PRIORITY_COLUMNS) ** 3
 
 
@@ -551,9 +553,25 @@ def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
     normed = wide.select(
         "city_id", *[scale_with_bounds(F.col(c), *bounds[c]).alias(c) for c in variant_cols]
     )
-    parallelism = spark.sparkContext.defaultParallelism
-    expanded = normed.repartition(parallelism, "city_id").select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(N_PROFILES - 1))).alias("profile")
+    # Each task takes a contiguous range of profile numbers: the per-city rows
+    # are copied once per range (ranges x cities rows move), range-partitioned
+    # on the range number, and expanded in place.  Every profile's rows then
+    # sit in one task, partitioned by ``profile_range``, so a window over
+    # (profile_range, profile) needs no further shuffle.
+    n_ranges = max(1, min(spark.sparkContext.defaultParallelism, MAX_PROFILE_RANGES))
+    step = -(-N_PROFILES // n_ranges)
+    expanded = (
+        normed.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))).alias(PROFILE_RANGE))
+        .repartitionByRange(n_ranges, PROFILE_RANGE)
+        .select(
+            "*",
+            F.explode(
+                F.sequence(
+                    F.col(PROFILE_RANGE) * step,
+                    F.least(F.col(PROFILE_RANGE) * step + (step - 1), F.lit(N_PROFILES - 1)),
+                )
+            ).alias("profile"),
+        )
     )
     prof = _profile_grid_columns(F.col("profile"))
     expanded = expanded.select("*", *[c.alias(n) for n, c in prof.items()])
@@ -578,7 +596,8 @@ def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
                           weather_pair),
     }
     return expanded.select(
-        "profile", *prof.keys(), "city_id", *[metric[m].alias(PROFILE_METRIC_PREFIX + m) for m in METRICS]
+        PROFILE_RANGE, "profile", *prof.keys(), "city_id",
+        *[metric[m].alias(PROFILE_METRIC_PREFIX + m) for m in METRICS],
     )
 
 
@@ -615,12 +634,14 @@ def rank_all_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every city ranked under each of the 16,384 valid preference profiles.
 
     Scores are those ``rank_cities`` gives; positions are assigned within each
-    profile (one window partition per profile, a few hundred rows each).
+    profile.  The grid rows are already partitioned by profile range, and the
+    window's partition key includes the range, so ranking sorts within tasks
+    without a shuffle of the grid.
     """
     scored = profile_city_metrics(spark, root).select(
-        "profile", *PROFILE_COLUMNS, "city_id", profile_score().alias("score")
+        PROFILE_RANGE, "profile", *PROFILE_COLUMNS, "city_id", profile_score().alias("score")
     )
-    by_profile = Window.partitionBy("profile").orderBy(F.col("score").desc(), F.col("city_id").asc())
+    by_profile = Window.partitionBy(PROFILE_RANGE, "profile").orderBy(F.col("score").desc(), F.col("city_id").asc())
     return scored.select(
         *PROFILE_COLUMNS, "city_id", "score", F.row_number().over(by_profile).alias("position")
     )
