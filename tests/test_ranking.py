@@ -12,6 +12,8 @@ from placerank.plans import scoring
 from placerank.plans.profile import Profile
 from tests.conftest import folder
 
+# Every table below is made up for the test: three cities and just enough
+# rows to give each metric a clear order.
 CITIES = [(1, "a", 0.0, 0.0, "s1", "A"), (2, "b", 1.0, 1.0, "s1", "B"), (3, "c", 2.0, 2.0, "s2", "C")]
 # Rent (2 bedrooms): a 2000/1000*2 = 4, b 1500/1000*2 = 3, c 1000/1000*2 = 2.
 # The b row with 0 square feet has no ratio and the 90-dollar row is dropped.
