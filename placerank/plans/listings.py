@@ -379,7 +379,27 @@ def read_listing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["listings"]).option("recursiveFileLookup", "true").parquet(path)
 
 
-def ingest_into(feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str) -> DataFrame:
+def stored_ids_among(stored: DataFrame, feed: DataFrame, broadcast_max_ids: int = 5_000_000) -> DataFrame:
+    """The stored listing ids that the feed could collide with.
+
+    A left anti join can only broadcast its right side, so checking a small
+    batch against a huge listing table would shuffle every stored id.  When
+    the feed holds at most ``broadcast_max_ids`` distinct ids (8 bytes each),
+    they are broadcast instead and the stored ids are filtered against them
+    while they are scanned: only colliding ids move, and the anti join that
+    follows is small against small.  Larger feeds compare against all stored
+    ids in a shuffle join.
+    """
+    ids = stored.select("id").where(F.col("id").isNotNull())
+    candidates = clean_listing_feed_of(feed).select("id").distinct()
+    if candidates.count() > broadcast_max_ids:
+        return ids
+    return ids.join(F.broadcast(candidates), "id", "left_semi")
+
+
+def ingest_into(
+    feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str, broadcast_max_ids: int = 5_000_000
+) -> DataFrame:
     """Ingest ``feed`` into the listing table at ``target`` as sub-folder ``part``.
 
     New rows are computed against the table as it stands, leaving out any
@@ -393,8 +413,9 @@ def ingest_into(feed: DataFrame, features: DataFrame, target: str, part: str, wo
     spark = feed.sparkSession
     own_folder = f"/{part}/"
     stored = read_listing_table(spark, target).where(~F.col("_metadata.file_path").contains(own_folder))
+    seen = stored_ids_among(stored, feed, broadcast_max_ids)
     staged = f"{work_dir}/unseen/{part}"
-    _unseen(join_features_of(feed, features), stored).write.mode("overwrite").parquet(staged)
+    _unseen(join_features_of(feed, features), seen).write.mode("overwrite").parquet(staged)
     unseen = spark.read.parquet(staged)
     feed_rejects_of(feed).unionByName(_insert_rejects_from(unseen)).write.mode("overwrite").parquet(
         f"{work_dir}/listing_rejects/{part}"

@@ -137,3 +137,18 @@ def test_rerunning_a_part_rewrites_it(spark, sf001, tmp_path):
     second = listings.ingest_into(t.listing_feed, features, target, "part-1", os.path.join(run, "work"))
     assert multiset(second) == first
     assert listings.read_listing_table(spark, target).count() == t.listings.count() + n
+
+
+def test_both_ways_of_checking_stored_ids_agree(spark, tmp_path):
+    """Filtering stored ids by the broadcast feed ids, and comparing with
+    every stored id, append the same rows."""
+    root = folder("odd")
+    t = listings.Tables(spark, root)
+    features = listings.manifest_page_features_of(t.listing_pages, t.searches)
+    results = []
+    for limit, name in ((5_000_000, "broadcast"), (0, "shuffle")):
+        run = str(tmp_path / name)
+        target = listings.seed_target(spark, root, run)
+        out = listings.ingest_into(t.listing_feed, features, target, "p", os.path.join(run, "work"), limit)
+        results.append(multiset(out))
+    assert results[0] == results[1] and results[0]
