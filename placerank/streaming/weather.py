@@ -12,11 +12,17 @@ touched.  Each micro-batch's changes are written to their own folder
 rather than duplicates), and the current statistics are the latest change of
 every season.  The query's checkpoint holds both its progress and the
 aggregation state, so a restart resumes without counting a row twice.
+
+Every ``compact_every`` micro-batches the current statistics are also written
+as a snapshot (``snapshots/upto=<n>``), and readers take the latest snapshot
+plus the changes after it, so reading the current statistics does not grow
+with the life of the stream.  A replayed batch rewrites the same snapshot.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from placerank.functions.seasons import season_name, season_start
@@ -34,6 +40,7 @@ def run_weather_stream(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     max_files_per_trigger: int = 1,
+    compact_every: int = 50,
 ) -> None:
     """Process every daily-reading file available in ``daily_dir`` and stop."""
     daily = (
@@ -58,6 +65,9 @@ def run_weather_stream(
 
     def write_changes(changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshot = current_season_year_stats(spark, out_dir, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={batch_id}")
 
     query = (
         stats.writeStream.outputMode("update")
@@ -69,9 +79,27 @@ def run_weather_stream(
     query.awaitTermination()
 
 
-def current_season_year_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest statistics of every station and season written by the stream."""
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_season_year_stats(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Latest statistics of every station and season written by the stream
+    (up to and including micro-batch ``upto`` when given)."""
     changes = spark.read.parquet(f"{out_dir}/changes")
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
+    snapshots = _read_if_present(spark, f"{out_dir}/snapshots")
+    if snapshots is not None:
+        if upto is not None:
+            snapshots = snapshots.where(F.col("upto") < upto)
+        last = snapshots.agg(F.max("upto")).first()[0]
+        if last is not None:
+            base = snapshots.where(F.col("upto") == last).select(*STAT_COLUMNS, F.col("upto").alias("batch"))
+            changes = base.unionByName(changes.where(F.col("batch") > last).select(*STAT_COLUMNS, "batch"))
     latest = changes.groupBy("station", "season_start").agg(
         F.max_by(F.struct(*[c for c in STAT_COLUMNS if c not in ("station", "season_start")]), "batch").alias("s")
     )

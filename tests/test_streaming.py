@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def years(df: DataFrame, arrival: str) -> tuple[int, int]:
     return r[0], r[1] + 1
 
 
-def test_weather_stream_resumes_and_matches_batch(spark, sf001, tmp_path):
+@pytest.mark.parametrize("compact_every", [50, 3])
+def test_weather_stream_resumes_and_matches_batch(spark, sf001, tmp_path, compact_every):
     daily = Tables(spark, sf001).daily_weather
     lo, hi = years(daily, "loaded_at")
     mid = (lo + hi) // 2
@@ -36,19 +39,20 @@ def test_weather_stream_resumes_and_matches_batch(spark, sf001, tmp_path):
 
     # First delivery: the older half of the arrivals, one file a year.
     land(daily, "loaded_at", land_dir, [(y, y + 1) for y in range(lo, mid)])
-    run_weather_stream(spark, land_dir, out, ck)
+    run_weather_stream(spark, land_dir, out, ck, compact_every=compact_every)
     partial = as_multiset(current_season_year_stats(spark, out).collect())
 
     # The rest lands later, late and revised readings included; the restarted
     # query picks up from its checkpoint.
     land(daily, "loaded_at", land_dir, [(y, y + 1) for y in range(mid, hi)])
-    run_weather_stream(spark, land_dir, out, ck)
+    run_weather_stream(spark, land_dir, out, ck, compact_every=compact_every)
     final = current_season_year_stats(spark, out)
 
     batch = climate.season_year_stats(spark, sf001)
     assert final.columns == batch.columns
     assert as_multiset(final.collect()) == as_multiset(batch.collect())
     assert partial != as_multiset(batch.collect()), "the second delivery should change some seasons"
+    assert os.path.isdir(os.path.join(out, "snapshots")) == (compact_every == 3)
 
 
 def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
