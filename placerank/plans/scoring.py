@@ -817,3 +817,68 @@ TOP_CITY_SQL = f"""
 SELECT formatted_name, score, 'Looks like you''re landing in ' || formatted_name || '!' AS headline
 FROM ({RANK_CITIES_SQL}) WHERE position = 1
 """
+
+# Every profile at once.  The profile grid is the cross product of the nine
+# form values; each metric is normalised within its profile (over the same
+# city ids for every profile) and weighted by the profile's priorities in the
+# order first, second, third.
+_PROFILE_KEYS_SQL = ", ".join(PROFILE_COLUMNS)
+
+
+def _priority_factor_sql(choice: str) -> str:
+    return " * ".join(
+        f"(CASE WHEN {slot} = '{choice}' THEN {w}::DOUBLE ELSE 1.0::DOUBLE END)"
+        for slot, w in (("first", "3.0"), ("second", "2.0"), ("third", "1.25"))
+    )
+
+
+def _norm_in_profile_sql(c: str) -> str:
+    lo, hi = f"min({c}) OVER p", f"max({c}) OVER p"
+    return _safe_div(f"{c} - {lo}", f"{hi} - {lo}") + f" AS n_{c}"
+
+
+RANK_ALL_PROFILES_SQL = f"""
+WITH r AS ({RENTAL_SCORES_ALL_BEDROOMS_SQL}),
+     inc AS ({SCORE_INCOME_SQL}),
+     d AS (SELECT c.city_id, d.diversity, d.education, d.drove, d.transit, d.walked, d.other
+           FROM demographics d JOIN cities c ON d.city = c.city),
+     w AS ({WEATHER_SCORES_ALL_PREFERENCES_SQL}),
+     ids AS (SELECT city_id FROM cities UNION SELECT city_id FROM r UNION SELECT city_id FROM inc
+             UNION SELECT city_id FROM d UNION SELECT city_id FROM w),
+     levels AS (SELECT * FROM (VALUES ('Higher'), ('Lower')) t(v)),
+     temps AS (SELECT * FROM (VALUES ('Warmer'), ('Cooler')) t(v)),
+     choices AS (SELECT * FROM (VALUES ('Commute'), ('Weather'), ('Diversity'), ('Education')) t(v)),
+     profiles AS (
+       SELECT CAST(b.v AS INT) AS bedrooms, cm.v AS commute, su.v AS summer, wi.v AS winter,
+              dv.v AS diversity, ed.v AS education, f.v AS first, s.v AS second, t.v AS third
+       FROM (VALUES (1), (2), (3), (4)) b(v),
+            (VALUES ('Driving'), ('Public Transportation'), ('Walking'), ('Other')) cm(v),
+            temps su, temps wi, levels dv, levels ed, choices f, choices s, choices t),
+     m AS (
+       SELECT p.*, ids.city_id, r.rental_score AS rent, inc.income_score AS income,
+              CASE WHEN p.diversity = 'Lower' THEN -d.diversity ELSE d.diversity END AS div,
+              CASE WHEN p.education = 'Lower' THEN -d.education ELSE d.education END AS edu,
+              CASE p.commute WHEN 'Driving' THEN d.drove WHEN 'Public Transportation' THEN d.transit
+                             WHEN 'Walking' THEN d.walked ELSE d.other END AS com,
+              w.weather AS wea
+       FROM profiles p CROSS JOIN ids
+       LEFT JOIN r ON r.city_id = ids.city_id AND r.bedrooms = p.bedrooms
+       LEFT JOIN inc ON inc.city_id = ids.city_id
+       LEFT JOIN d ON d.city_id = ids.city_id
+       LEFT JOIN w ON w.city_id = ids.city_id AND w.summer = p.summer AND w.winter = p.winter),
+     n AS (
+       SELECT {_PROFILE_KEYS_SQL}, city_id,
+              {', '.join(_norm_in_profile_sql(c) for c in ('rent', 'income', 'div', 'edu', 'com', 'wea'))}
+       FROM m WINDOW p AS (PARTITION BY {_PROFILE_KEYS_SQL})),
+     s AS (
+       SELECT {_PROFILE_KEYS_SQL}, city_id,
+              round_even((0.0 + coalesce(n_rent, 0.0) + coalesce(n_income, 0.0)
+                          + coalesce(n_div * {_priority_factor_sql('Diversity')}, 0.0)
+                          + coalesce(n_edu * {_priority_factor_sql('Education')}, 0.0)
+                          + coalesce(n_com * {_priority_factor_sql('Commute')}, 0.0)
+                          + coalesce(n_wea * {_priority_factor_sql('Weather')}, 0.0)) * 1000, 0) / 1000 AS score
+       FROM n)
+SELECT {_PROFILE_KEYS_SQL}, city_id, score,
+       CAST(row_number() OVER (PARTITION BY {_PROFILE_KEYS_SQL} ORDER BY score DESC, city_id) AS INT) AS position
+FROM s
+"""

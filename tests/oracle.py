@@ -67,3 +67,21 @@ def assert_same_rows(df, root: str, sql: str, digits: int = 9) -> None:
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
     )
+
+
+def assert_same_rows_in_duckdb(df, root: str, sql: str, scratch: str) -> None:
+    """Like ``assert_same_rows`` for results too large to hold as Python
+    rows: the Spark rows are written to Parquet and DuckDB compares the two
+    multisets with ``EXCEPT ALL`` in both directions (values compared exactly)."""
+    path = os.path.join(scratch, "spark_rows")
+    df.write.mode("overwrite").parquet(path)
+    con = duck(root)
+    con.execute(f"CREATE VIEW want AS {sql}")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want_cols = [d[0] for d in con.execute("SELECT * FROM want LIMIT 0").description]
+    assert want_cols == df.columns, (want_cols, df.columns)
+    cols = ", ".join(f'"{c}"' for c in want_cols)
+    missing = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM want EXCEPT ALL SELECT {cols} FROM got)").fetchone()[0]
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {cols} FROM got EXCEPT ALL SELECT {cols} FROM want)").fetchone()[0]
+    sample = con.execute(f"SELECT {cols} FROM want EXCEPT ALL SELECT {cols} FROM got LIMIT 3").fetchall()
+    assert missing == 0 and extra == 0, f"{missing} expected rows missing, {extra} unexpected, e.g. {sample}"

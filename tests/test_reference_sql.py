@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from placerank.plans import climate, listings, scoring
-from tests.oracle import assert_same_rows, run_sql
+from tests.oracle import assert_same_rows, assert_same_rows_in_duckdb, run_sql
 
 CASES = [
     ("scan_daily_range", climate.scan_daily_range, climate.SCAN_DAILY_RANGE_SQL),
@@ -77,3 +77,9 @@ def test_matches_reference_sql_on_dirty_tables(spark, odd, name, query, sql):
             query(spark, odd).collect()
     else:
         assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_all_profiles_match_reference_sql(spark, sf001, tmp_path):
+    """All 16,384 profiles x every city, compared in DuckDB."""
+    assert_same_rows_in_duckdb(scoring.rank_all_profiles(spark, sf001), sf001, scoring.RANK_ALL_PROFILES_SQL,
+                               str(tmp_path))
