@@ -64,3 +64,13 @@ def test_pages_are_read_once(spark, sf001, job):
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert all("regexp" not in line for line in filters), filters
     assert sum(line.count("regexp_replace(html") for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("job", [scoring.city_metrics, scoring.rank_cities, scoring.weather_scores_all_preferences])
+def test_growing_tables_are_read_once_per_ranking(spark, sf001, job):
+    """Self-joins (grouped bounds) read a materialised input, so the daily
+    readings, listings and income are each scanned at most once."""
+    plan = executed(job(spark, sf001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    for table in ("daily_weather", "listings", "income"):
+        assert sum(f"/{table}.parquet" in line for line in scans) <= 1, table
