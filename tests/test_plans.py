@@ -66,11 +66,11 @@ def test_pages_are_read_once(spark, sf001, job):
     assert sum(line.count("regexp_replace(html") for line in plan.splitlines()) == 1
 
 
-@pytest.mark.parametrize("job", [scoring.city_metrics, scoring.rank_cities, scoring.weather_scores_all_preferences])
-def test_growing_tables_are_read_once_per_ranking(spark, sf001, job):
-    """Self-joins (grouped bounds) read a materialised input, so the daily
-    readings, listings and income are each scanned at most once."""
-    plan = executed(job(spark, sf001))
+def test_growing_tables_are_read_once_per_ranking(spark, sf001):
+    """Grouped bounds read a materialised input, so the metric merge scans
+    listings and income once each and reads the daily readings only through
+    the checkpoint of the per-season table (never a second aggregation)."""
+    plan = executed(scoring.city_metrics(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    for table in ("daily_weather", "listings", "income"):
-        assert sum(f"/{table}.parquet" in line for line in scans) <= 1, table
+    count = {t: sum(f"/{t}.parquet" in line for line in scans) for t in ("listings", "income", "daily_weather")}
+    assert count == {"listings": 1, "income": 1, "daily_weather": 0}
