@@ -384,16 +384,17 @@ def stored_ids_among(stored: DataFrame, feed: DataFrame, broadcast_max_ids: int
 
     A left anti join can only broadcast its right side, so checking a small
     batch against a huge listing table would shuffle every stored id.  When
-    the feed holds at most ``broadcast_max_ids`` distinct ids (8 bytes each),
+    the feed holds at most ``broadcast_max_ids`` rows (so as many ids, 8 bytes each),
     they are broadcast instead and the stored ids are filtered against them
     while they are scanned: only colliding ids move, and the anti join that
     follows is small against small.  Larger feeds compare against all stored
     ids in a shuffle join.
     """
     ids = stored.select("id").where(F.col("id").isNotNull())
-    candidates = clean_listing_feed_of(feed).select("id").distinct()
-    if candidates.count() > broadcast_max_ids:
+    # The feed's row count bounds its distinct ids and costs no shuffle.
+    if feed.count() > broadcast_max_ids:
         return ids
+    candidates = clean_listing_feed_of(feed).select("id").distinct()
     return ids.join(F.broadcast(candidates), "id", "left_semi")
 
 
