@@ -4,8 +4,8 @@ The model predicts a city's fit score for a preference profile from the
 city's normalised metrics under that profile and the person's priorities.
 Training rows are every (profile, city) pair of the full profile grid
 (``scoring.profile_city_metrics``), labelled with the ranking score; a hash of
-the profile number holds out a fifth of the profiles for evaluation, so the
-model is always judged on profiles it never saw.
+the profile number holds out a fifth of the profiles from training, so the
+model is judged on profiles it never saw.  Every row gets a prediction.
 
 Features per row: the six normalised metrics (missing as 0) and, for each of
 the four prioritisable metrics and each non-empty set of priority slots, its
@@ -76,20 +76,22 @@ def train_fit_model(rows: DataFrame, features: list[str]) -> PipelineModel:
 
 
 def city_fit_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train on four fifths of the profiles; return predictions for the rest.
+    """Train on four fifths of the profiles and predict every (profile, city).
 
-    One row per held-out (profile, city): the nine profile values, city_id,
-    the ranking score and ``predicted_fit``.
+    One row per profile and city: the nine profile values, city_id, the
+    ranking score, ``predicted_fit`` and ``held_out``, true for the profiles
+    the model never saw in training (the rows to judge it on).
     """
     rows, features = labelled_rows(spark, root)
     model = train_fit_model(rows.where(~held_out()), features)
-    predictions = model.transform(rows.where(held_out()))
-    return predictions.select(*PROFILE_COLUMNS, "city_id", "score", "predicted_fit")
+    predictions = model.transform(rows.withColumn("held_out", held_out()))
+    return predictions.select(*PROFILE_COLUMNS, "city_id", "score", "predicted_fit", "held_out")
 
 
 def held_out_r2(predictions: DataFrame) -> float:
-    """Coefficient of determination of ``predicted_fit`` against ``score``."""
-    r = predictions.agg(
+    """Coefficient of determination of ``predicted_fit`` against ``score`` on
+    the held-out rows."""
+    r = predictions.where(F.col("held_out")).agg(
         F.sum(F.pow(F.col("score") - F.col("predicted_fit"), 2)).alias("sse"),
         F.variance("score").alias("var"),
         F.count(F.lit(1)).alias("n"),

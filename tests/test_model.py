@@ -9,10 +9,11 @@ from placerank.plans import model, scoring
 
 def test_fit_model_predicts_held_out_profiles(spark, sf001):
     predictions = model.city_fit_model(spark, sf001)
-    assert predictions.columns == [*scoring.PROFILE_COLUMNS, "city_id", "score", "predicted_fit"]
-    held = predictions.select(*scoring.PROFILE_COLUMNS).distinct().count()
+    assert predictions.columns == [*scoring.PROFILE_COLUMNS, "city_id", "score", "predicted_fit", "held_out"]
+    assert predictions.count() == scoring.rank_all_profiles(spark, sf001).count()
+    held = predictions.where("held_out").select(*scoring.PROFILE_COLUMNS).distinct().count()
     # About a fifth of the 16,384 profiles is held out.
     assert 0.15 * scoring.N_PROFILES < held < 0.25 * scoring.N_PROFILES
     assert model.held_out_r2(predictions) > 0.999
-    worst = predictions.agg(F.max(F.abs(F.col("score") - F.col("predicted_fit")))).first()[0]
+    worst = predictions.where("held_out").agg(F.max(F.abs(F.col("score") - F.col("predicted_fit")))).first()[0]
     assert worst < 0.01
