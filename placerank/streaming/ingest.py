@@ -38,7 +38,7 @@ def run_listing_stream(
     target: str,
     work_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
 ) -> None:
     """Ingest every feed file available in ``feed_dir`` and stop.
 

@@ -39,7 +39,7 @@ def run_weather_stream(
     checkpoint: str,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     compact_every: int = 50,
 ) -> None:
     """Process every daily-reading file available in ``daily_dir`` and stop."""

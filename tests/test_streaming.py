@@ -39,13 +39,13 @@ def test_weather_stream_resumes_and_matches_batch(spark, sf001, tmp_path, compac
 
     # First delivery: the older half of the arrivals, one file a year.
     land(daily, "loaded_at", land_dir, [(y, y + 1) for y in range(lo, mid)])
-    run_weather_stream(spark, land_dir, out, ck, compact_every=compact_every)
+    run_weather_stream(spark, land_dir, out, ck, max_files_per_trigger=1, compact_every=compact_every)
     partial = as_multiset(current_season_year_stats(spark, out).collect())
 
     # The rest lands later, late and revised readings included; the restarted
     # query picks up from its checkpoint.
     land(daily, "loaded_at", land_dir, [(y, y + 1) for y in range(mid, hi)])
-    run_weather_stream(spark, land_dir, out, ck, compact_every=compact_every)
+    run_weather_stream(spark, land_dir, out, ck, max_files_per_trigger=1, compact_every=compact_every)
     final = current_season_year_stats(spark, out)
 
     batch = climate.season_year_stats(spark, sf001)
