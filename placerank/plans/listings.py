@@ -19,6 +19,9 @@ against the stored ids, both keyed on the posting id, which spreads evenly.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -398,22 +401,41 @@ def stored_ids_among(stored: DataFrame, feed: DataFrame, broadcast_max_ids: int
     return ids.join(F.broadcast(candidates), "id", "left_semi")
 
 
+def stored_listings(spark: SparkSession, target: str, part: str, base: DataFrame | None = None) -> DataFrame:
+    """The listing table as it stands for an ingest of ``part``: ``base`` (a
+    read-only stored table, if any) plus every row under ``target`` except an
+    earlier attempt of ``part``.  A ``target`` that does not exist yet holds
+    nothing (the first run)."""
+    pieces = [] if base is None else [base.select(*LISTING_COLUMNS)]
+    try:
+        written = read_listing_table(spark, target)
+    except AnalysisException:
+        written = None
+    if written is not None:
+        pieces.append(written.where(~F.col("_metadata.file_path").contains(f"/{part}/")).select(*LISTING_COLUMNS))
+    if not pieces:
+        return spark.createDataFrame([], SCHEMAS["listings"])
+    return reduce(lambda a, b: a.unionByName(b), pieces)
+
+
 def ingest_into(
-    feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str, broadcast_max_ids: int = 5_000_000
+    feed: DataFrame, features: DataFrame, target: str, part: str, work_dir: str, broadcast_max_ids: int = 5_000_000,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest ``feed`` into the listing table at ``target`` as sub-folder ``part``.
 
-    New rows are computed against the table as it stands, leaving out any
-    earlier attempt of the same ``part``, so re-running a part rewrites the
-    same rows instead of adding them twice.  The unseen joined rows are
+    The stored table is ``base`` (read-only, never copied) plus the rows
+    already under ``target`` (see ``stored_listings``).  New rows are
+    computed against it, leaving out any earlier attempt of the same
+    ``part``, so re-running a part rewrites the same rows instead of adding
+    them twice.  The unseen joined rows are
     written once to ``work_dir`` with their failing columns; the appended
     rows and the rejects (with the feed's own rejects) are both read from
     there, so the feed is joined and compared with the stored ids once.
     Returns the rows of ``target/part``.
     """
     spark = feed.sparkSession
-    own_folder = f"/{part}/"
-    stored = read_listing_table(spark, target).where(~F.col("_metadata.file_path").contains(own_folder))
+    stored = stored_listings(spark, target, part, base)
     seen = stored_ids_among(stored, feed, broadcast_max_ids)
     staged = f"{work_dir}/unseen/{part}"
     _unseen(join_features_of(feed, features), seen).write.mode("overwrite").parquet(staged)
@@ -436,28 +458,22 @@ def write_page_table(pages: DataFrame, work_dir: str) -> DataFrame:
     return read
 
 
-def seed_target(spark: SparkSession, root: str, run_dir: str) -> str:
-    """A writable copy of the stored listing table for one run; returns its path."""
-    target = f"{run_dir}/listings"
-    read_table(spark, root, "listings").write.mode("overwrite").parquet(f"{target}/seed")
-    return target
-
-
 def ingest_listings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append unseen feed postings, with page features, to the listing table.
 
-    ``target`` is the listing table folder to append to; by default a fresh
-    copy of the stored table under the session's work folder, so the input
-    folder is never modified.  Rejects and page rejects are written to the
-    run's work folder.  Returns the appended rows.
+    The stored listing table of ``root`` is read, never modified or copied;
+    the appended rows go to ``target`` (default: a fresh folder under the
+    session's work folder), one sub-folder per run, and postings already in
+    ``target`` count as stored, so running again on the same input appends
+    nothing.  Rejects and page rejects are written to the run's work folder.
+    Returns the appended rows.
     """
     t = Tables(spark, root)
     run_dir = new_run_dir(spark, "ingest_listings")
-    if target is None:
-        target = seed_target(spark, root, run_dir)
+    target = target or f"{run_dir}/listings"
     features = manifest_features_of(write_page_table(t.listing_pages, run_dir), t.searches)
     part = "run-" + run_dir.rsplit("-", 1)[-1]
-    return ingest_into(t.listing_feed, features, target, part, run_dir)
+    return ingest_into(t.listing_feed, features, target, part, run_dir, base=t.listings)
 
 
 def top_listings(spark: SparkSession, root: str, salt_buckets: int = 32) -> DataFrame:

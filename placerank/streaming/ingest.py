@@ -39,12 +39,15 @@ def run_listing_stream(
     work_dir: str,
     checkpoint: str,
     max_files_per_trigger: int = 100,
+    base: DataFrame | None = None,
 ) -> None:
     """Ingest every feed file available in ``feed_dir`` and stop.
 
-    ``target`` is the listing table folder, ``checkpoint`` the query's
-    checkpoint folder (keep it to resume), ``work_dir`` receives staged rows,
-    rejects per micro-batch and the page features of this run.
+    ``target`` is the folder micro-batches append to; ``base``, when given, is
+    a read-only stored listing table whose ids also count as seen.
+    ``checkpoint`` is the query's checkpoint folder (keep it to resume);
+    ``work_dir`` receives staged rows, rejects per micro-batch and the page
+    features of this run.
     """
     features_path = f"{work_dir}/page_features"
     read = write_page_table(pages, work_dir)
@@ -52,7 +55,7 @@ def run_listing_stream(
 
     def ingest_micro_batch(batch: DataFrame, batch_id: int) -> None:
         features = spark.read.parquet(features_path)
-        ingest_into(batch, features, target, batch_folder(batch_id), work_dir)
+        ingest_into(batch, features, target, batch_folder(batch_id), work_dir, base=base)
 
     feed = (
         spark.readStream.schema(SCHEMAS["listing_feed"])

@@ -108,20 +108,20 @@ def test_new_rows_and_rejects_match_brute_force(spark, name):
 def test_ingest_appends_new_rows_once(spark, name, tmp_path):
     new_rows, _ = expected_ingest(name)
     root = folder(name)
-    run = str(tmp_path)
-    target = listings.seed_target(spark, root, run)
-    before = multiset(listings.read_listing_table(spark, target))
+    target = str(tmp_path / "appended")
+    stored_before = multiset(listings.Tables(spark, root).listings)
 
     appended = listings.ingest_listings(spark, root, target)
     cast = Counter({r[:11] + (as_int(r[11]), as_int(r[12])): n for r, n in new_rows.items()})
     assert appended.columns == listings.LISTING_COLUMNS
     assert multiset(appended) == cast
-    after_first = multiset(listings.read_listing_table(spark, target))
-    assert after_first == before + cast
+    assert multiset(listings.read_listing_table(spark, target)) == cast
 
     again = listings.ingest_listings(spark, root, target)
     assert again.count() == 0
-    assert multiset(listings.read_listing_table(spark, target)) == after_first
+    assert multiset(listings.read_listing_table(spark, target)) == cast
+    # The stored table itself is read, never changed.
+    assert multiset(listings.Tables(spark, root).listings) == stored_before
 
 
 def test_rerunning_a_part_rewrites_it(spark, sf001, tmp_path):
@@ -129,14 +129,19 @@ def test_rerunning_a_part_rewrites_it(spark, sf001, tmp_path):
     own rows instead of adding them again."""
     t = listings.Tables(spark, sf001)
     run = str(tmp_path)
-    target = listings.seed_target(spark, sf001, run)
+    target = os.path.join(run, "appended")
     features = listings.manifest_page_features_of(t.listing_pages, t.searches)
-    first = multiset(listings.ingest_into(t.listing_feed, features, target, "part-1", os.path.join(run, "work")))
+
+    def attempt():
+        return listings.ingest_into(
+            t.listing_feed, features, target, "part-1", os.path.join(run, "work"), base=t.listings
+        )
+
+    first = multiset(attempt())
     n = sum(first.values())
     assert n > 0
-    second = listings.ingest_into(t.listing_feed, features, target, "part-1", os.path.join(run, "work"))
-    assert multiset(second) == first
-    assert listings.read_listing_table(spark, target).count() == t.listings.count() + n
+    assert multiset(attempt()) == first
+    assert listings.read_listing_table(spark, target).count() == n
 
 
 def test_both_ways_of_checking_stored_ids_agree(spark, tmp_path):
@@ -148,7 +153,9 @@ def test_both_ways_of_checking_stored_ids_agree(spark, tmp_path):
     results = []
     for limit, name in ((5_000_000, "broadcast"), (0, "shuffle")):
         run = str(tmp_path / name)
-        target = listings.seed_target(spark, root, run)
-        out = listings.ingest_into(t.listing_feed, features, target, "p", os.path.join(run, "work"), limit)
+        target = os.path.join(run, "appended")
+        out = listings.ingest_into(
+            t.listing_feed, features, target, "p", os.path.join(run, "work"), limit, base=t.listings
+        )
         results.append(multiset(out))
     assert results[0] == results[1] and results[0]

@@ -60,18 +60,18 @@ def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     feed = t.listing_feed
     run = str(tmp_path)
     land_dir = os.path.join(run, "landing")
-    target = listings.seed_target(spark, sf001, run)
+    target = os.path.join(run, "listings")
     work, ck = os.path.join(run, "work"), os.path.join(run, "checkpoint")
 
     months = F.date_trunc("month", "fetched_at")
     firsts = sorted(r[0] for r in feed.select(months.alias("m")).distinct().collect())
     half = firsts[len(firsts) // 2]
     feed.where(months < F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
-    run_listing_stream(spark, land_dir, t.listing_pages, t.searches, target, work, ck)
+    run_listing_stream(spark, land_dir, t.listing_pages, t.searches, target, work, ck, base=t.listings)
     first_ids = {r[0] for r in streamed_ids(spark, target).collect()}
 
     feed.where(months >= F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
-    run_listing_stream(spark, land_dir, t.listing_pages, t.searches, target, work, ck)
+    run_listing_stream(spark, land_dir, t.listing_pages, t.searches, target, work, ck, base=t.listings)
     table = listings.read_listing_table(spark, target)
 
     new_rows, _ = expected_ingest("sf0.01")
