@@ -41,7 +41,7 @@ from placerank.functions.listing_text import (
 )
 from placerank.operators.partitioning import spread_if_thin
 from placerank.operators.ranking import top_k_per_group
-from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables, read_table, table_path
+from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables
 from placerank.workspace import materialize, new_run_dir
 
 PAGE_SIZE = 120
