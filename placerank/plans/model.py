@@ -34,6 +34,7 @@ from placerank.plans.scoring import (
     profile_city_metrics,
     profile_score,
 )
+from placerank.workspace import new_run_dir
 
 SLOTS = ("first", "second", "third")
 
@@ -80,11 +81,16 @@ def city_fit_model(spark: SparkSession, root: str) -> DataFrame:
 
     One row per profile and city: the nine profile values, city_id, the
     ranking score, ``predicted_fit`` and ``held_out``, true for the profiles
-    the model never saw in training (the rows to judge it on).
+    the model never saw in training (the rows to judge it on).  The labelled
+    rows are written once to the run's work folder, so training and
+    prediction read them instead of rebuilding the profile grid.
     """
     rows, features = labelled_rows(spark, root)
-    model = train_fit_model(rows.where(~held_out()), features)
-    predictions = model.transform(rows.withColumn("held_out", held_out()))
+    path = f"{new_run_dir(spark, 'city_fit_model')}/rows"
+    rows.withColumn("held_out", held_out()).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    model = train_fit_model(rows.where(~F.col("held_out")), features)
+    predictions = model.transform(rows)
     return predictions.select(*PROFILE_COLUMNS, "city_id", "score", "predicted_fit", "held_out")
 
 
