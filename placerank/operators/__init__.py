@@ -3,11 +3,11 @@
 from placerank.operators.merge import fail_on_repeated_key, outer_merge
 from placerank.operators.nearest import nearest_stations
 from placerank.operators.normalize import column_bounds, normalize_columns, normalize_within, scale_with_bounds
-from placerank.operators.ranking import dimension_position, top_k_per_group
+from placerank.operators.ranking import global_position, top_k_per_group
 
 __all__ = [
     "column_bounds",
-    "dimension_position",
+    "global_position",
     "fail_on_repeated_key",
     "nearest_stations",
     "normalize_columns",

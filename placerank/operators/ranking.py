@@ -1,10 +1,12 @@
-"""Ordered selections: per-group top-k with a per-group limit, and positions."""
+"""Ordered selections: per-group top-k with a per-group limit, and global positions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placerank.workspace import materialize
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -39,11 +41,28 @@ def top_k_per_group(
     )
 
 
-def dimension_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based position of every row of a dimension-sized table in ``order``.
+def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """1-based position of every row of ``df`` in ``order``, a strict total
+    order (end it with a unique key), without a single-partition window.
 
-    Meant for tables with one row per city (bounded by the city dimension), so
-    a single ordered window is cheap; per-entity results that grow with the
-    data are ranked within a partitioning key instead.
+    Rows are range-partitioned and sorted by ``order`` (Spark samples the
+    range bounds), tagged with their partition number and materialised, so
+    the tagging is fixed.  Each partition numbers its own rows; the row count
+    of every partition - one small row per partition, a table bounded by the
+    partition count - gives the partitions' offsets, broadcast back by
+    partition number.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    spark = df.sparkSession
+    tagged = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    counts = sorted(tuple(r) for r in tagged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets.append((part, total))
+        total += n
+    offset_table = spark.createDataFrame(offsets, "_part INT, _offset BIGINT")
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (
+        tagged.join(F.broadcast(offset_table), "_part")
+        .withColumn(name, (F.col("_offset") + local).cast("int"))
+        .drop("_part", "_offset")
+    )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from placerank.functions.numeric import round_half_even, sum_skipping_nulls
 from placerank.operators.merge import fail_on_repeated_key, outer_merge
 from placerank.operators.normalize import column_bounds, normalize_columns, normalize_within, scale_with_bounds
-from placerank.operators.ranking import dimension_position
+from placerank.operators.ranking import global_position
 from placerank.plans import climate
 from placerank.plans.profile import (
     BEDROOMS,
@@ -227,7 +227,7 @@ def income_distribution(spark: SparkSession, root: str, names: list[str] | None
     )
     cities = t.cities.select("city_id", "formatted_name")
     if names is None:
-        chosen = dimension_position(cities, [F.col("city_id")])
+        chosen = global_position(cities, [F.col("city_id")])
     else:
         listed = spark.createDataFrame(
             [(n, i + 1) for i, n in enumerate(names)], "formatted_name STRING, position INT"
@@ -436,7 +436,7 @@ def scored_of(metrics: DataFrame, priorities: tuple[str, str, str]) -> DataFrame
 
 def ranked_of(scored: DataFrame) -> DataFrame:
     """``city_id, formatted_name, score, position`` (1 = best, ties by city id)."""
-    return dimension_position(
+    return global_position(
         scored.select("city_id", "formatted_name", "score"), [F.col("score").desc(), F.col("city_id").asc()]
     )
 

@@ -14,7 +14,7 @@ from placerank.functions.listing_text import integer_value, price_value
 from placerank.functions.numeric import round_half_even
 from placerank.operators.merge import outer_merge
 from placerank.operators.normalize import normalize_columns, normalize_within
-from placerank.operators.ranking import top_k_per_group
+from placerank.operators.ranking import global_position, top_k_per_group
 
 
 def test_salted_top_k_is_exact_with_a_hot_group(spark):
@@ -99,3 +99,14 @@ def test_number_text_matches_python(spark, texts):
         assert r["i"] == python_int(r["t"]), r["t"]
         want = python_price(r["t"])
         assert (r["p"] is None and want is None) or r["p"] == pytest.approx(want), r["t"]
+
+
+def test_global_position_matches_a_sort(spark):
+    rng = random.Random(5)
+    # Rows made up for the test, spread over many partitions, with repeated
+    # scores so the unique key decides ties.
+    rows = [(i, float(rng.randrange(40))) for i in range(2500)]
+    df = spark.createDataFrame(rows, "k BIGINT, score DOUBLE").repartition(13)
+    got = {r["k"]: r["position"] for r in global_position(df, [F.col("score").desc(), F.col("k").asc()]).collect()}
+    want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want

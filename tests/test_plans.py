@@ -74,3 +74,12 @@ def test_growing_tables_are_read_once_per_ranking(spark, sf001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     count = {t: sum(f"/{t}.parquet" in line for line in scans) for t in ("listings", "income", "daily_weather")}
     assert count == {"listings": 1, "income": 1, "daily_weather": 0}
+
+
+@pytest.mark.parametrize("job", [scoring.rank_cities, scoring.income_distribution, scoring.rank_all_profiles])
+def test_positions_need_no_single_partition(spark, sf001, job):
+    """Positions come from range-partitioned sorts or per-profile windows;
+    no step gathers all rows into one task."""
+    df = job(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert "SinglePartition" not in executed(df)
