@@ -476,14 +476,24 @@ def ingest_listings(spark: SparkSession, root: str, target: str | None = None) -
     return ingest_into(t.listing_feed, features, target, part, run_dir, base=t.listings)
 
 
-def top_listings(spark: SparkSession, root: str, salt_buckets: int = 32) -> DataFrame:
-    """The first ``limit`` postings of every saved search in its sort order."""
+def top_listings(
+    spark: SparkSession, root: str, salt_buckets: int = 32, broadcast_max_searches: int = 1_000_000
+) -> DataFrame:
+    """The first ``limit`` postings of every saved search in its sort order.
+
+    Feed rows meet their search on (site, area, category), and one site may
+    hold a large share of the feed.  Up to ``broadcast_max_searches`` saved
+    searches (about 60 bytes each) are broadcast, so the crowded key costs no
+    shuffle; beyond that it is a shuffle join whose crowded partition adaptive
+    execution splits.  The per-search selection is salted (see
+    ``top_k_per_group``).
+    """
     t = Tables(spark, root)
     clean = clean_listing_feed_of(t.listing_feed)
-    rows = clean.join(
-        t.searches.select("search_id", "site", "area", "category", "sort_by", "limit"),
-        ["site", "area", "category"],
-    )
+    searches = t.searches.select("search_id", "site", "area", "category", "sort_by", "limit")
+    if searches.count() <= broadcast_max_searches:
+        searches = F.broadcast(searches)
+    rows = clean.join(searches, ["site", "area", "category"])
     order = [
         F.when(F.col("sort_by") == "newest", F.col("create_date")).desc_nulls_last(),
         F.when(F.col("sort_by") == "price_asc", F.col("price")).asc_nulls_last(),

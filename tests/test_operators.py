@@ -15,6 +15,7 @@ from placerank.functions.numeric import round_half_even
 from placerank.operators.merge import outer_merge
 from placerank.operators.normalize import normalize_columns, normalize_within
 from placerank.operators.ranking import global_position, top_k_per_group
+from placerank.plans import listings
 
 
 def test_salted_top_k_is_exact_with_a_hot_group(spark):
@@ -110,3 +111,10 @@ def test_global_position_matches_a_sort(spark):
     got = {r["k"]: r["position"] for r in global_position(df, [F.col("score").desc(), F.col("k").asc()]).collect()}
     want = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_top_listings_same_either_way(spark, odd):
+    """Broadcasting the saved searches or shuffling them selects the same rows."""
+    broadcast = {tuple(r) for r in listings.top_listings(spark, odd).collect()}
+    shuffled = {tuple(r) for r in listings.top_listings(spark, odd, broadcast_max_searches=0).collect()}
+    assert broadcast == shuffled and broadcast
