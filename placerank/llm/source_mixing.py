@@ -17,7 +17,7 @@ from placerank.llm.tables import read, saved, small
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Documents summed in one task when a queue's running total is built.
-QUEUE_SLICE_ROWS = 50_000
+QUEUE_SLICE_ROWS = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
