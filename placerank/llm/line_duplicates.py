@@ -58,7 +58,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     hashed = _lines(docs).select(
         "doc_id", "line_no", F.when(long_enough, F.xxhash64("words")).alias("whole"), F.when(long_enough, _halves(F.col("words"))).alias("halves")
     )
-    lines = saved(hashed.where("whole is not null"), "lines")
+    # Filtered once written: a filter on the hashes would have Spark compute them twice.
+    lines = saved(hashed, "lines").where("whole is not null")
     place = F.struct("doc_id", "line_no")
     # Equal lines are one from here on, however often they come.
     firsts = saved(lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last")), "firsts")
