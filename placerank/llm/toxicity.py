@@ -28,6 +28,9 @@ MAX_TERMS = 8_192
 #: Log-likelihood ratio from which a term counts as significant; one term in
 #: fifteen thousand passes it by chance.
 MIN_SIGNIFICANCE = 16.0
+#: Of the examples with a term, at least this share must be toxic.  Common words that
+#: are merely a little more frequent in toxic texts tell nothing about a single one.
+MIN_TOXIC_SHARE = 0.5
 #: Besides whole words, terms are the first so many bytes of longer ones.
 BEGINNINGS = (4, 5, 6)
 NEIGHBOURS = 25
@@ -132,7 +135,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Examples:
         )), F.lit(0.0))
     telling = (
         counted.groupBy("term").agg(F.count("*").cast("double").alias("seen"), F.sum("toxic").cast("double").alias("with_it"))
-        .where((with_it * total > seen * toxic) & (seen < total)).withColumn("significance", significance)
+        .where((with_it >= seen * MIN_TOXIC_SHARE) & (with_it * total > seen * toxic) & (seen < total)).withColumn("significance", significance)
         .where(F.col("significance") >= MIN_SIGNIFICANCE).orderBy(F.desc("significance"), "term").limit(MAX_TERMS)
     )
     telling = telling.select("term", "seen").toPandas()
