@@ -20,13 +20,13 @@ LINES = 48
 #: A vector is compared in full once it lies in this share of the windows.
 COLLISION_SHARE = 0.54
 #: Windows widen by this factor, from this half-width on (unit vectors lie up to 2 apart).
-WIDEN = 1.3
-FIRST_WIDTH = 0.1
+WIDEN = 1.5
+FIRST_WIDTH = 0.5
 #: Stop once the window's half-width is this many times the distance of the last
 #: neighbour; vectors nearer than that one have then nearly surely collided enough.
 ENOUGH = 1.05
 #: Vectors and queries that meet in one task.
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 16384
 BLOCK_QUERIES = 2048
 
 
