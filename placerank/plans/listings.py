@@ -39,7 +39,6 @@ from placerank.functions.listing_text import (
     square_feet_token,
     visible_markup,
 )
-from placerank.operators.partitioning import spread_if_thin
 from placerank.operators.ranking import top_k_per_group
 from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables
 from placerank.workspace import materialize, new_run_dir
@@ -127,7 +126,7 @@ def page_manifest_of(searches: DataFrame, domain: str = BOARD_DOMAIN) -> DataFra
 def page_parts_of(pages: DataFrame) -> DataFrame:
     """Per page row: its data-id values and each result block's housing tokens."""
     markup = visible_markup("html")
-    return spread_if_thin(pages).select("url", "fetched_at", markup.alias("_m")).select(
+    return pages.select("url", "fetched_at", markup.alias("_m")).select(
         "url", "fetched_at",
         data_ids(F.col("_m")).alias("ids"),
         F.transform(result_blocks(F.col("_m")), housing_tokens).alias("blocks"),
@@ -211,7 +210,7 @@ def page_rejects_of(pages: DataFrame) -> DataFrame:
     every page twice, while a generator keeps the reading in one projection.
     """
     markup = visible_markup("html")
-    counts = spread_if_thin(pages).select("url", "fetched_at", markup.alias("_m")).select(
+    counts = pages.select("url", "fetched_at", markup.alias("_m")).select(
         "url", "fetched_at",
         F.size(data_ids(F.col("_m"))).cast("int").alias("ids"),
         F.size(result_blocks(F.col("_m"))).cast("int").alias("blocks"),
@@ -310,13 +309,21 @@ def as_stored_listings(rows: DataFrame) -> DataFrame:
 def scan_listing_feed(
     spark: SparkSession, root: str, site: str | None = None, area: str | None = None, category: str | None = None
 ) -> DataFrame:
-    """Feed postings of one site, area and category (default: the first saved search's)."""
+    """Feed postings of one site, area and category.
+
+    What is not given is taken from the saved search with the smallest id; without
+    saved searches, nothing is found then.  The values are literals, so the
+    filters reach the Parquet scan.
+    """
     t = Tables(spark, root)
+    wanted = {"site": site, "area": area, "category": category}
+    if None in wanted.values():
+        first = t.searches.orderBy("search_id").select(*wanted).first()
+        wanted = {c: v if v is not None else first and first[c] for c, v in wanted.items()}
     feed = t.listing_feed
-    if site is None and area is None and category is None:
-        first = t.searches.orderBy("search_id").limit(1).select("site", "area", "category")
-        return feed.join(first, ["site", "area", "category"], "left_semi").select(*feed.columns)
-    return feed.where((F.col("site") == site) & (F.col("area") == area) & (F.col("category") == category))
+    for column, value in wanted.items():
+        feed = feed.where(F.col(column) == F.lit(value))
+    return feed
 
 
 def clean_listing_feed(spark: SparkSession, root: str) -> DataFrame:

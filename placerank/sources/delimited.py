@@ -72,8 +72,9 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 header CSV (no index column), replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as UTF-8 header CSV (no index column), replacing ``path``; outer white space stays."""
+    as_it_is = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **as_it_is).csv(path)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
