@@ -27,17 +27,17 @@ from pyspark.sql import functions as F
 
 from placerank.functions.listing_text import (
     bedrooms_token,
+    count_result_blocks,
     data_ids,
     failed_columns,
     geotag_part,
     housing_tokens,
     integer_fails,
     integer_value,
+    page_pieces,
     price_fails,
     price_value,
-    result_blocks,
     square_feet_token,
-    visible_markup,
 )
 from placerank.operators.ranking import top_k_per_group
 from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables
@@ -125,11 +125,8 @@ def page_manifest_of(searches: DataFrame, domain: str = BOARD_DOMAIN) -> DataFra
 
 def page_parts_of(pages: DataFrame) -> DataFrame:
     """Per page row: its data-id values and each result block's housing tokens."""
-    markup = visible_markup("html")
-    return pages.select("url", "fetched_at", markup.alias("_m")).select(
-        "url", "fetched_at",
-        data_ids(F.col("_m")).alias("ids"),
-        F.transform(result_blocks(F.col("_m")), housing_tokens).alias("blocks"),
+    return pages.select("url", "fetched_at", page_pieces("html").alias("_pieces")).select(
+        "url", "fetched_at", data_ids(F.col("_pieces")).alias("ids"), housing_tokens(F.col("_pieces")).alias("blocks")
     )
 
 
@@ -209,11 +206,9 @@ def page_rejects_of(pages: DataFrame) -> DataFrame:
     projection by copying the projected expressions into it, which would read
     every page twice, while a generator keeps the reading in one projection.
     """
-    markup = visible_markup("html")
-    counts = pages.select("url", "fetched_at", markup.alias("_m")).select(
+    counts = pages.select("url", "fetched_at", page_pieces("html").alias("_pieces")).select(
         "url", "fetched_at",
-        F.size(data_ids(F.col("_m"))).cast("int").alias("ids"),
-        F.size(result_blocks(F.col("_m"))).cast("int").alias("blocks"),
+        F.size(data_ids(F.col("_pieces"))).alias("ids"), count_result_blocks(F.col("_pieces")).alias("blocks"),
     )
     differ = F.when(
         F.col("ids") != F.col("blocks"), F.array(F.struct(F.col("ids").alias("ids"), F.col("blocks").alias("blocks")))

@@ -123,3 +123,32 @@ def test_template_page(spark):
     df = spark.createDataFrame([("u", None, html)], "url STRING, fetched_at TIMESTAMP, html STRING")
     got = sorted(tuple(r)[2:] for r in listings.extract_page_features_of(df).collect())
     assert got == [("101", "2", "900"), ("102", None, "450"), ("103", None, None), ("104", "1", None)]
+
+
+ANCHOR = '<a data-id="1">A</a>'
+BLOCK = '<span class="result-meta"><span class="housing">2br</span></span>'
+
+
+# Markup made up for this test: the page, its ids, and each block's tokens.
+@pytest.mark.parametrize(("html", "ids", "blocks"), [
+    ('<span class="result-meta"><span class="housing">2br <span>-</span> 900ft<sup>2</sup></span></span>', [], [["2br", "-", "900ft2"]]),
+    (BLOCK + '<span class="housing">9br</span>', [], [["2br"]]),
+    ('<a title="3 > 2" data-id="1">', ["1"], []),
+    (ANCHOR + """<b title='x data-id="9" '>""", ["1"], []),
+    ('<SPAN CLASS="result-meta"><SPAN CLASS="housing">2br</SPAN></SPAN>', [], [["2br"]]),
+    ('<p class="result-meta"><span class="sm:housing">2br</span><span class="HOUSING">3br</span></p>', [], [[]]),
+    ('<p class="result-meta"><span class="housing">2br&ensp;900ft&#50; &#x20AC;5 &amp;lt; &none; a < b</span></p>', [],
+     [["2br", "900ft2", "€5", "&lt;", "&none;", "a", "<", "b"]]),
+    ('<img class="result-meta"><span class="housing">2br</span>' + BLOCK, [], [[], ["2br"]]),
+    ("<a data-id=7 data-ids='8'><a data-id><a href=x/ data-id = '9'>", ["7", "", "9"], []),
+    ('<div class="result-meta"><div>x</div><span class="housing">1br</span><span class="housing">2br</span></div>', [], [["1br", "2br"]]),
+    ("<script>'<a data-id=\"5\">'</script><!-- <a data-id='6'> " + ANCHOR, [], []),
+    ("", [], []),
+    (None, None, None),
+])
+def test_markup(spark, html, ids, blocks):
+    df = spark.createDataFrame([("u", None, html)], "url STRING, fetched_at TIMESTAMP, html STRING")
+    got = listings.page_parts_of(df).first()
+    assert (got.ids, got.blocks) == (ids, blocks)
+    rejects = [tuple(r)[2:] for r in listings.page_rejects_of(df).collect()]
+    assert rejects == ([(len(ids), len(blocks))] if html and len(ids) != len(blocks) else [])

@@ -63,7 +63,7 @@ def test_pages_are_read_once(spark, sf001, job):
     plan = optimized(job(spark, sf001))
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert all("regexp" not in line for line in filters), filters
-    assert sum(line.count("regexp_replace(html") for line in plan.splitlines()) == 1
+    assert sum(line.count("regexp_extract_all(html") for line in plan.splitlines()) == 1
 
 
 def test_growing_tables_are_read_once_per_ranking(spark, sf001):
