@@ -115,30 +115,30 @@ def data_ids(pieces: Column) -> Column:
 
 def count_result_blocks(pieces: Column) -> Column:
     """Number of elements whose class list holds ``result-meta``."""
-    return F.size(F.filter(pieces, lambda p: p.rlike(_START_TAG) & F.array_contains(_classes(p), "result-meta")))
+    return F.size(F.filter(pieces, lambda p: p.contains("result-meta") & p.rlike(_START_TAG) & F.array_contains(_classes(p), "result-meta")))
 
 
 def _described(piece: Column) -> Column:
     """What the fold over a page asks of a piece; ``turn`` is 1 where an element opens and -1 where one closes."""
-    name = F.lower(F.regexp_extract(piece, _TAG_NAME, 1))
-    starts = piece.rlike(_START_TAG)
+    is_text = ~piece.startswith("<")
+    named = piece.contains("result-meta") | piece.contains("housing")
     return F.struct(
-        name.alias("name"),
-        F.when(piece.startswith("</"), -1).when(starts & ~name.isin("script", *_VOID_TAGS), 1).otherwise(0).alias("turn"),
-        F.when(starts, _classes(piece)).otherwise(F.array().cast("array<string>")).alias("classes"),
+        F.when(is_text, "").otherwise(F.lower(F.regexp_extract(piece, _TAG_NAME, 1))).alias("name"),
+        F.when(is_text, 0).when(piece.startswith("</"), -1).when(piece.rlike(_START_TAG), 1).otherwise(0).alias("turn"),
+        F.when(~is_text & named & piece.rlike(_START_TAG), _classes(piece)).alias("classes"),
         # Without its tags a text holds no "<", which is free to part the blocks.
-        F.when(piece.rlike(r"^</?[A-Za-z!?/]"), "").otherwise(F.regexp_replace(piece, "<", "&lt;")).alias("text"),
+        F.when(is_text, piece).when(piece.rlike(r"^</?[A-Za-z!?/]"), "").otherwise(F.regexp_replace(piece, "<", "&lt;")).alias("text"),
     )
 
 
 def _follow(state: Column, piece: Column) -> Column:
     """Take one piece: ``depth`` counts open elements named like the block, ``span`` those like its housing span."""
-    starts_block = F.array_contains(piece["classes"], "result-meta")
+    starts_block = piece["classes"].isNotNull() & F.array_contains(piece["classes"], "result-meta")
     depth = F.when(state["depth"] > 0, state["depth"] + F.when(piece["name"] == state["block"], piece["turn"]).otherwise(0)).otherwise(
-        F.when(starts_block, piece["turn"]).otherwise(0)
+        F.when(starts_block & ~piece["name"].isin(*_VOID_TAGS), 1).otherwise(0)
     )
     is_span = piece["name"] == "span"
-    opens = is_span & (state["depth"] > 0) & F.array_contains(piece["classes"], "housing")
+    opens = piece["classes"].isNotNull() & is_span & (state["depth"] > 0) & F.array_contains(piece["classes"], "housing")
     span = F.when(depth <= 0, 0).when(state["span"] > 0, state["span"] + F.when(is_span, piece["turn"]).otherwise(0)).otherwise(
         F.when(opens, 1).otherwise(0)
     )
