@@ -59,8 +59,8 @@ REJECT_SCHEMA = "stage STRING, id STRING, site STRING, url STRING, failed ARRAY<
 # Feed typing
 # ----------------------------------------------------------------------------
 
-def typed_feed_of(feed: DataFrame) -> DataFrame:
-    """Every feed row typed into listing columns plus ``_failed``, the names of
+def typed_feed_of(feed: DataFrame, *more: str) -> DataFrame:
+    """Every feed row typed into listing columns, with the feed columns ``more``, plus ``_failed``, the names of
     the columns whose text does not read as a number (empty when clean)."""
     return feed.select(
         F.col("id").alias("id_text"),
@@ -78,14 +78,15 @@ def typed_feed_of(feed: DataFrame) -> DataFrame:
         "site",
         "area",
         "category",
+        *more,
         failed_columns(
             [("id", integer_fails("id")), ("repost_of", integer_fails("repost_of")), ("price", price_fails("price"))]
         ).alias("_failed"),
     )
 
 
-def clean_listing_feed_of(feed: DataFrame) -> DataFrame:
-    typed = typed_feed_of(feed)
+def clean_listing_feed_of(feed: DataFrame, *more: str) -> DataFrame:
+    typed = typed_feed_of(feed, *more)
     return typed.where(F.size("_failed") == 0).drop("_failed")
 
 
@@ -511,31 +512,38 @@ def top_listings(
     return ranked.select("search_id", F.col("rank").cast("int"), "id", "price", "create_date", "last_updated")
 
 
-def approx_distinct_postings(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Rows and distinct posting ids per feed site.
+def approx_distinct_postings(spark: SparkSession, root: str, log_entries: int = 14) -> DataFrame:
+    """Rows and distinct posting ids per feed site, in one scan.
 
-    Large sites use a HyperLogLog sketch (relative error about ``rsd``),
-    merged across partitions; sites whose estimate is below ``exact_below``
-    are counted exactly, so small counts carry no sketch error.
+    Ids are counted by theta sketches of ``2 ** log_entries`` hashes, merged across
+    partitions: exact up to about that many ids, within about 1 % beyond.
     """
-    feed = Tables(spark, root).listing_feed.select("site", "id")
-    est = feed.groupBy("site").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd).alias("_est")
-    )
-    small = est.where(F.col("_est") < exact_below).select("site")
-    exact = (
-        feed.join(small, feed["site"].eqNullSafe(small["site"]), "left_semi")
-        .groupBy("site")
-        .agg(F.count_distinct("id").alias("_exact"))
-    )
-    joined = est.join(exact, est["site"].eqNullSafe(exact["site"]), "left")
-    return joined.select(
-        est["site"], "rows", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("distinct_ids")
+    sketch = F.theta_sketch_agg("id", log_entries)
+    return Tables(spark, root).listing_feed.groupBy("site").agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("distinct_ids")
     )
 
 
+def latest_listing_versions_of(feed: DataFrame) -> DataFrame:
+    """The latest version of each posting among well-typed feed rows.
+
+    Versions share an integer id.  The last updated one wins, then the last fetched,
+    then the dearest; the other columns settle what is left, so reruns agree.
+    """
+    order = [
+        "last_updated", "fetched_at", "price", "repost_of", "name", "url", "create_date", "has_image", "latitude",
+        "longitude", "site",
+    ]
+    latest = clean_listing_feed_of(feed, "fetched_at").groupBy("id").agg(F.max(F.struct(*order)).alias("v"))
+    columns = [c for c in JOINED_COLUMNS[1:] if c in order]
+    return latest.select("id", *[F.col(f"v.{c}").alias(c) for c in [*columns, "fetched_at"]])
+
+
+def latest_listing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each posting in the feed, whose price may have changed since it was stored."""
+    return latest_listing_versions_of(Tables(spark, root).listing_feed)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named like the tables.
 # ----------------------------------------------------------------------------

@@ -40,7 +40,6 @@ from placerank.plans.profile import (
     PRIORITY_COLUMNS,
     TEMPERATURE_PREFERENCES,
     Profile,
-    check_bedrooms,
     check_commute,
     check_level,
     check_temperature,
@@ -77,12 +76,11 @@ def rental_ratio() -> Column:
 
 def filter_rentals_of(listings: DataFrame, bedrooms: int = 2) -> DataFrame:
     """Listings usable for rent scoring with the chosen bedroom count."""
-    b = check_bedrooms(bedrooms)
     return listings.select("id", "site", "price", "bedrooms", "square_feet").where(
         (F.col("price") > 100)
         & F.col("bedrooms").isNotNull()
         & F.col("square_feet").isNotNull()
-        & (F.col("bedrooms") == b)
+        & (F.col("bedrooms") == bedrooms)
     )
 
 
@@ -505,7 +503,6 @@ def _profile_grid_columns(p: Column) -> dict[str, Column]:
 
 PROFILE_METRIC_PREFIX = "m_"
 PROFILE_RANGE = "profile_range"
-MAX_PROFILE_RANGES = 256
 N_PROFILES = len(BEDROOMS) * len(COMMUTE_COLUMNS) * 2 ** 4 * len(PRIORITY_COLUMNS) ** 3
 
 
@@ -558,7 +555,7 @@ def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
     # on the range number, and expanded in place.  Every profile's rows then
     # sit in one task, partitioned by ``profile_range``, so a window over
     # (profile_range, profile) needs no further shuffle.
-    n_ranges = max(1, min(spark.sparkContext.defaultParallelism, MAX_PROFILE_RANGES))
+    n_ranges = max(1, min(spark.sparkContext.defaultParallelism, N_PROFILES))
     step = -(-N_PROFILES // n_ranges)
     expanded = (
         normed.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))).alias(PROFILE_RANGE))

@@ -3,7 +3,7 @@
 On a cluster every executor must see these folders, so they live under the
 folder the session names in ``spark.checkpoint.dir``.  When that setting is
 absent the jobs fall back to a folder under ``spark.sql.warehouse.dir``, which
-is the session's own location for managed tables.  Nothing here uses a
+is the session's own location for managed tables; on a cluster it must not be a local one.  Nothing here uses a
 machine-local temporary folder.
 """
 
@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_placerank"
     return root.rstrip("/")
 
