@@ -40,6 +40,41 @@ def in_window(daily: DataFrame, start: str, end: str) -> DataFrame:
     return daily.where(F.col("time").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
 
 
+def station_coverage_of(daily: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """The share of each season's days that a station has readings for.
+
+    One row per station with a reading in ``[start, end]`` and season that the window
+    touches: ``days`` of the season inside the window, and the shares of them with
+    any reading and with a mean temperature.  A repeated or revised day counts once.
+    """
+    readings = in_window(clean_daily_of(daily), start, end)
+    by_day = readings.groupBy("station", "time").agg(F.count("tavg").alias("with_tavg"))
+    counted = by_day.groupBy("station", season_start("time").alias("season_start")).agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(F.col("with_tavg") > 0).alias("with_tavg")
+    )
+    # One entry per station from here on: the seasons are filled in from the calendar.
+    by_station = counted.groupBy("station").agg(
+        F.map_from_entries(F.collect_list(F.struct("season_start", F.struct("read", "with_tavg")))).alias("counts")
+    )
+    first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    seasons = F.sequence(season_start(first), season_start(last), F.expr("interval 3 months"))
+    begun = F.col("season_start")
+    days = F.datediff(F.least(F.add_months(begun, 3), F.date_add(last, 1)), F.greatest(begun, first))
+
+    def share(part: str):
+        return F.coalesce(F.try_element_at("counts", begun)[part], F.lit(0)) / F.col("days")
+
+    return by_station.select("station", "counts", F.explode(seasons).alias("season_start")).withColumn("days", days).select(
+        "station", "season_start", season_name("season_start").alias("season"), "days",
+        share("read").alias("reading_share"), share("with_tavg").alias("tavg_share"),
+    )
+
+
+def station_coverage(spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """How complete each station's record is in each season, to tell normals that rest on few days."""
+    return station_coverage_of(Tables(spark, root).daily_weather, start, end)
+
+
 def season_year_stats_of(readings: DataFrame) -> DataFrame:
     """Per station and season of each year: first day, mean of the daily
     means, lowest minimum, highest maximum and total precipitation (0.0 when

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from placerank.plans import listings
-from placerank.sources.tables import SCHEMAS
 
 
 def test_latest_version_wins(spark):
@@ -29,9 +28,6 @@ def test_distinct_postings_of_small_and_large_sites(spark, tmp_path):
     ids = spark.range(400_000).selectExpr("cast(id % 200000 as string) AS id", "'large' AS site")
     few = spark.range(3_000).selectExpr("cast(id % 1500 as string) AS id", "'small' AS site")
     feed = ids.union(few)
-    for field in SCHEMAS["listing_feed"] if not isinstance(SCHEMAS["listing_feed"], str) else []:
-        if field.name not in ("id", "site"):
-            feed = feed.selectExpr("*", f"cast(null as {field.dataType.simpleString()}) AS `{field.name}`")
     feed.write.parquet(f"{tmp_path}/listing_feed.parquet")
     got = {r.site: (r.rows, r.distinct_ids) for r in listings.approx_distinct_postings(spark, str(tmp_path)).collect()}
     assert got["small"] == (3_000, 1_500)
