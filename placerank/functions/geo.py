@@ -45,7 +45,3 @@ def km_for_longitude_gap(lat: Column, deg: Column) -> Column:
     """
     gap = F.least(deg, F.lit(90.0))
     return F.asin(F.cos(F.radians(lat)) * F.sin(F.radians(gap))) * F.lit(EARTH_RADIUS_KM)
-
-
-def degrees_to_km(deg: float) -> float:
-    return math.radians(deg) * EARTH_RADIUS_KM

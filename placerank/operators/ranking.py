@@ -8,37 +8,55 @@ from pyspark.sql import functions as F
 from placerank.workspace import materialize
 
 
+def first_of_subgroups(
+    df: DataFrame, group: str, order: list[Column], limit: Column, most: int, salt_buckets: int, salt_of: list[str]
+) -> DataFrame:
+    """The first ``limit`` rows of every sub-group of every ``group``.
+
+    ``most`` is the largest limit.  As a literal it lets Spark cut the rows before
+    they are shuffled, so a task sends at most ``most`` rows of a sub-group.
+    """
+    subgroup = Window.partitionBy(group, "_salt").orderBy(*order)
+    return (
+        df.withColumn("_salt", F.pmod(F.xxhash64(*salt_of), F.lit(salt_buckets)))
+        .withColumn("_r", F.row_number().over(subgroup))
+        .where((F.col("_r") <= F.lit(most)) & (F.col("_r") <= limit))
+        .drop("_r", "_salt")
+    )
+
+
 def top_k_per_group(
     df: DataFrame,
     group: str,
     order: list[Column],
     limit: Column,
+    most: int,
     rank_col: str = "rank",
     salt_buckets: int = 32,
     salt_of: list[str] | None = None,
 ) -> DataFrame:
     """Keep the first ``limit`` rows of every ``group`` in ``order``; add ``rank_col``.
 
-    ``limit`` is a column (each group may ask for a different number).  A hot
-    group could hold a large share of all rows, so the selection runs in two
-    rounds: rows are first spread over ``salt_buckets`` sub-groups by a hash of
-    ``salt_of`` and each sub-group keeps its own first ``limit`` rows; then the
-    survivors (at most ``salt_buckets * limit`` per group) are ranked again
-    within the group.  The global first ``limit`` rows of a group are always
-    among its sub-groups' first ``limit`` rows, so the result is exact.
+    ``limit`` is a column (each group may ask for a different number) and ``most``
+    its largest value.  A hot group could hold a large share of all rows, so the
+    selection runs in two rounds: rows are first spread over ``salt_buckets``
+    sub-groups by a hash of ``salt_of`` and each sub-group keeps its own first
+    ``limit`` rows; then the survivors (at most ``salt_buckets * limit`` per group)
+    are ranked again within the group.  The global first ``limit`` rows of a group
+    are always among its sub-groups' first ``limit`` rows, so the result is exact.
+
+    Spark cuts rows before a shuffle only up to a configured limit, which is raised
+    to ``most`` while the first round is computed.
     """
-    salt_of = salt_of or df.columns
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_of), F.lit(salt_buckets)))
-    first_round = Window.partitionBy(group, "_salt").orderBy(*order)
-    survivors = (
-        salted.withColumn("_r", F.row_number().over(first_round))
-        .where(F.col("_r") <= limit)
-        .drop("_r", "_salt")
-    )
+    conf, threshold = df.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = conf.get(threshold)
+    conf.set(threshold, str(max(int(before), most)))
+    try:
+        survivors = materialize(first_of_subgroups(df, group, order, limit, most, salt_buckets, salt_of or df.columns))
+    finally:
+        conf.set(threshold, before)
     second_round = Window.partitionBy(group).orderBy(*order)
-    return survivors.withColumn(rank_col, F.row_number().over(second_round)).where(
-        F.col(rank_col) <= limit
-    )
+    return survivors.withColumn(rank_col, F.row_number().over(second_round)).where(F.col(rank_col) <= limit)
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

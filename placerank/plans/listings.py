@@ -13,13 +13,14 @@ Flow
 
 Everything per page (comment stripping, attribute and block extraction,
 tokenising) is a built-in expression evaluated where the page is read; the
-only shuffles are the feed-to-page join on listing id and the anti join
-against the stored ids, both keyed on the posting id, which spreads evenly.
+only shuffles are the anti join of the page features against the stored ids and
+their join with the feed, both keyed on the posting id, which spreads evenly.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import isqrt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -251,43 +252,35 @@ def join_features_of(feed: DataFrame, features: DataFrame) -> DataFrame:
     return clean.join(features, clean["id_text"] == features["_page_id"]).select("id_text", *JOINED_COLUMNS)
 
 
-def _joined_with_text(feed: DataFrame, pages: DataFrame, searches: DataFrame) -> DataFrame:
-    return join_features_of(feed, manifest_page_features_of(pages, searches))
-
-
 def join_listing_features_of(feed: DataFrame, pages: DataFrame, searches: DataFrame) -> DataFrame:
-    return _joined_with_text(feed, pages, searches).select(*JOINED_COLUMNS)
+    return join_features_of(feed, manifest_page_features_of(pages, searches)).select(*JOINED_COLUMNS)
+
 
+def unseen_rows_of(feed: DataFrame, features: DataFrame, stored: DataFrame) -> DataFrame:
+    """Typed feed rows with page features whose integer id is not among the ids of
+    ``stored``, with ``_failed``: the page columns whose text is not an integer.
 
-def _unseen(joined: DataFrame, listings: DataFrame) -> DataFrame:
-    """Joined rows whose integer id the stored table lacks, with ``_failed``:
-    the names of the page columns whose text is not an integer."""
+    The narrow page features are compared with the stored ids, before the wide feed
+    rows join them: equal id text means equal integers.
+    """
     fails = failed_columns([("bedrooms", integer_fails("bedrooms")), ("square_feet", integer_fails("square_feet"))])
-    unseen = joined.join(listings.select("id").where(F.col("id").isNotNull()), "id", "left_anti")
-    return unseen.withColumn("_failed", fails)
+    ids = stored.select(F.col("id").alias("_stored_id")).where(F.col("_stored_id").isNotNull())
+    unseen = features.join(ids, integer_value("_page_id") == F.col("_stored_id"), "left_anti")
+    return join_features_of(feed, unseen).withColumn("_failed", fails)
 
 
-def _insert_rejects_from(unseen: DataFrame) -> DataFrame:
+def insert_rejects_of(unseen: DataFrame) -> DataFrame:
+    """Unseen rows whose bedrooms or area text is not an integer."""
     return unseen.where(F.size("_failed") > 0).select(
         F.lit("insert").alias("stage"), F.col("id_text").alias("id"), "site", "url", F.col("_failed").alias("failed")
     )
 
 
-def _new_rows_from(unseen: DataFrame) -> DataFrame:
+def new_listing_rows_of(unseen: DataFrame) -> DataFrame:
+    """Unseen rows whose bedrooms and area text are integers (or absent)."""
     return unseen.where(F.size("_failed") == 0).select(*JOINED_COLUMNS)
 
 
-def insert_rejects_of(joined: DataFrame, listings: DataFrame) -> DataFrame:
-    """Unseen joined rows whose bedrooms or area text is not an integer."""
-    return _insert_rejects_from(_unseen(joined, listings))
-
-
-def new_listing_rows_of(joined: DataFrame, listings: DataFrame) -> DataFrame:
-    """Joined rows whose integer id the stored table lacks and whose bedrooms
-    and area text are integers (or absent)."""
-    return _new_rows_from(_unseen(joined, listings))
-
-
 def as_stored_listings(rows: DataFrame) -> DataFrame:
     """The 13 stored listing columns with bedrooms and area as integers."""
     return rows.select(
@@ -359,8 +352,8 @@ def join_listing_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_rejects_of(feed: DataFrame, pages: DataFrame, searches: DataFrame, listings: DataFrame) -> DataFrame:
-    joined = _joined_with_text(feed, pages, searches)
-    return feed_rejects_of(feed).unionByName(insert_rejects_of(joined, listings))
+    unseen = unseen_rows_of(feed, manifest_page_features_of(pages, searches), listings)
+    return feed_rejects_of(feed).unionByName(insert_rejects_of(unseen))
 
 
 def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -372,8 +365,8 @@ def listing_rejects(spark: SparkSession, root: str) -> DataFrame:
 def new_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Joined feed rows whose integer id is not yet stored."""
     t = Tables(spark, root)
-    joined = _joined_with_text(t.listing_feed, t.listing_pages, t.searches)
-    return new_listing_rows_of(joined, t.listings)
+    features = manifest_page_features_of(t.listing_pages, t.searches)
+    return new_listing_rows_of(unseen_rows_of(t.listing_feed, features, t.listings))
 
 
 def read_listing_table(spark: SparkSession, path: str) -> DataFrame:
@@ -441,23 +434,23 @@ def ingest_into(
     stored = stored_listings(spark, target, part, base)
     seen = stored_ids_among(stored, feed, broadcast_max_ids)
     staged = f"{work_dir}/unseen/{part}"
-    _unseen(join_features_of(feed, features), seen).write.mode("overwrite").parquet(staged)
+    unseen_rows_of(feed, features, seen).write.mode("overwrite").parquet(staged)
     unseen = spark.read.parquet(staged)
-    feed_rejects_of(feed).unionByName(_insert_rejects_from(unseen)).write.mode("overwrite").parquet(
+    feed_rejects_of(feed).unionByName(insert_rejects_of(unseen)).write.mode("overwrite").parquet(
         f"{work_dir}/listing_rejects/{part}"
     )
-    as_stored_listings(_new_rows_from(unseen)).write.mode("overwrite").parquet(f"{target}/{part}")
+    as_stored_listings(new_listing_rows_of(unseen)).write.mode("overwrite").parquet(f"{target}/{part}")
     return spark.read.schema(SCHEMAS["listings"]).parquet(f"{target}/{part}")
 
 
-def write_page_table(pages: DataFrame, work_dir: str) -> DataFrame:
-    """Read every page once into ``work_dir/pages`` and write the pages whose
-    ids and blocks do not pair to ``work_dir/page_rejects``; returns the
-    written page table."""
+def write_page_table(pages: DataFrame, work_dir: str, part: str = "all") -> DataFrame:
+    """Read every page once into the sub-folder ``part`` of ``work_dir/pages`` and
+    write the pages whose ids and blocks do not pair to that of
+    ``work_dir/page_rejects``; returns the page table of the part."""
     spark = pages.sparkSession
-    read_pages_of(pages).write.mode("overwrite").parquet(f"{work_dir}/pages")
-    read = spark.read.parquet(f"{work_dir}/pages")
-    rejects_of_read_pages(read).write.mode("overwrite").parquet(f"{work_dir}/page_rejects")
+    read_pages_of(pages).write.mode("overwrite").parquet(f"{work_dir}/pages/{part}")
+    read = spark.read.parquet(f"{work_dir}/pages/{part}")
+    rejects_of_read_pages(read).write.mode("overwrite").parquet(f"{work_dir}/page_rejects/{part}")
     return read
 
 
@@ -479,24 +472,28 @@ def ingest_listings(spark: SparkSession, root: str, target: str | None = None) -
     return ingest_into(t.listing_feed, features, target, part, run_dir, base=t.listings)
 
 
-def top_listings(
-    spark: SparkSession, root: str, salt_buckets: int = 32, broadcast_max_searches: int = 1_000_000
-) -> DataFrame:
+def top_listings(spark: SparkSession, root: str, broadcast_max_searches: int = 1_000_000) -> DataFrame:
     """The first ``limit`` postings of every saved search in its sort order.
 
     Feed rows meet their search on (site, area, category), and one site may
     hold a large share of the feed.  Up to ``broadcast_max_searches`` saved
     searches (about 60 bytes each) are broadcast, so the crowded key costs no
     shuffle; beyond that it is a shuffle join whose crowded partition adaptive
-    execution splits.  The per-search selection is salted (see
-    ``top_k_per_group``).
+    execution splits.  Each search is then selected in two rounds (see
+    ``top_k_per_group``): within groups of scan tasks, as many groups as there are
+    tasks in each, and over all.
     """
     t = Tables(spark, root)
-    clean = clean_listing_feed_of(t.listing_feed)
+    feed = t.listing_feed
+    tasks = feed.rdd.getNumPartitions()
+    clean = clean_listing_feed_of(feed).withColumn("_task", F.spark_partition_id())
     searches = t.searches.select("search_id", "site", "area", "category", "sort_by", "limit")
-    if searches.count() <= broadcast_max_searches:
+    n_searches, most = searches.agg(F.count(F.lit(1)), F.coalesce(F.max("limit"), F.lit(0))).first()
+    if n_searches <= broadcast_max_searches:
         searches = F.broadcast(searches)
-    rows = clean.join(searches, ["site", "area", "category"])
+    rows = clean.join(searches, ["site", "area", "category"]).select(
+        "search_id", "sort_by", "limit", "id", "price", "create_date", "last_updated", "_task"
+    )
     order = [
         F.when(F.col("sort_by") == "newest", F.col("create_date")).desc_nulls_last(),
         F.when(F.col("sort_by") == "price_asc", F.col("price")).asc_nulls_last(),
@@ -506,8 +503,7 @@ def top_listings(
         F.col("price").asc_nulls_last(),
     ]
     ranked = top_k_per_group(
-        rows, "search_id", order, F.col("limit"), salt_buckets=salt_buckets,
-        salt_of=["id_text", "url", "last_updated", "price", "create_date"],
+        rows, "search_id", order, F.col("limit"), most, salt_buckets=max(1, isqrt(tasks)), salt_of=["_task"]
     )
     return ranked.select("search_id", F.col("rank").cast("int"), "id", "price", "create_date", "last_updated")
 

@@ -11,16 +11,24 @@ its folder is rewritten with the same rows rather than appended to, and the
 query's checkpoint keeps every committed batch from running again.  Ids never
 expire, so there is no watermark and no row is ever dropped as late.
 
-Page features do not depend on the feed, so they are extracted once per run
-and written as a table that every micro-batch joins.
+Result pages are a stream of their own, read before the feed: each run parses only
+the page files that landed since the last one and adds them to a table without
+markup.  The page features of that table are what every micro-batch joins.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.plans.listings import ingest_into, manifest_features_of, read_listing_table, write_page_table
+from placerank.plans.listings import (
+    ingest_into,
+    manifest_features_of,
+    read_listing_table,
+    read_pages_of,
+    write_page_table,
+)
 from placerank.sources.tables import SCHEMAS
 
 BATCH_PREFIX = "stream-batch-"
@@ -30,10 +38,37 @@ def batch_folder(batch_id: int) -> str:
     return f"{BATCH_PREFIX}{batch_id:08d}"
 
 
+def read_landed_pages(
+    spark: SparkSession, pages_dir: str, work_dir: str, checkpoint: str, max_files_per_trigger: int
+) -> DataFrame:
+    """Parse the page files that are new in ``pages_dir``; return the table of all pages read so far."""
+
+    def read_micro_batch(batch: DataFrame, batch_id: int) -> None:
+        write_page_table(batch, work_dir, batch_folder(batch_id))
+
+    pages = (
+        spark.readStream.schema(SCHEMAS["listing_pages"])
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(pages_dir)
+    )
+    query = (
+        pages.writeStream.foreachBatch(read_micro_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    nothing = read_pages_of(spark.createDataFrame([], SCHEMAS["listing_pages"]))
+    try:
+        return spark.read.schema(nothing.schema).option("recursiveFileLookup", "true").parquet(f"{work_dir}/pages")
+    except AnalysisException:  # no page has landed yet
+        return nothing
+
+
 def run_listing_stream(
     spark: SparkSession,
     feed_dir: str,
-    pages: DataFrame,
+    pages_dir: str,
     searches: DataFrame,
     target: str,
     work_dir: str,
@@ -43,14 +78,16 @@ def run_listing_stream(
 ) -> None:
     """Ingest every feed file available in ``feed_dir`` and stop.
 
+    ``pages_dir`` is the folder (or a pattern) where files of result pages land.
+
     ``target`` is the folder micro-batches append to; ``base``, when given, is
     a read-only stored listing table whose ids also count as seen.
-    ``checkpoint`` is the query's checkpoint folder (keep it to resume);
-    ``work_dir`` receives staged rows, rejects per micro-batch and the page
+    ``checkpoint`` holds the queries' checkpoints and ``work_dir`` the pages read so
+    far (keep both to resume), staged rows, rejects per micro-batch and the page
     features of this run.
     """
     features_path = f"{work_dir}/page_features"
-    read = write_page_table(pages, work_dir)
+    read = read_landed_pages(spark, pages_dir, work_dir, f"{checkpoint}/pages", max_files_per_trigger)
     manifest_features_of(read, searches).write.mode("overwrite").parquet(features_path)
 
     def ingest_micro_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +101,7 @@ def run_listing_stream(
     )
     query = (
         feed.writeStream.foreachBatch(ingest_micro_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{checkpoint}/feed")
         .trigger(availableNow=True)
         .start()
     )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placerank.functions.seasons import season_name, season_start
+from placerank.operators import nearest
 from placerank.operators.nearest import nearest_stations
 from placerank.plans import climate
 
@@ -97,6 +98,25 @@ def test_nearest_stations_match_brute_force(spark):
             assert h[2] == pytest.approx(w[0], abs=1e-6)
 
 
+def test_few_candidates_among_crowded_stations(spark):
+    rng = random.Random(5)
+    # Made up for the test: 2,000 stations in one city, a hundred all over the globe.
+    spots = [(rng.uniform(40.0, 40.3), rng.uniform(-74.3, -74.0)) for _ in range(2000)]
+    spots += [(rng.uniform(-80, 80), rng.uniform(-180, 180)) for _ in range(100)]
+    stations = [(f"st{i:04d}", *spot) for i, spot in enumerate(spots)]
+    points = [(i, rng.uniform(40.0, 40.3), rng.uniform(-74.3, -74.0)) for i in range(200)]
+    st = spark.createDataFrame(stations, "_sid STRING, _slat DOUBLE, _slon DOUBLE")
+    pts = spark.createDataFrame(points, "pid BIGINT, _plat DOUBLE, _plon DOUBLE")
+    met = nearest.candidates(nearest.start_levels(pts, ["pid"], st, 1, True), st, True).groupBy("pid").count()
+    most = {r["pid"]: r["count"] for r in met.collect()}
+    assert len(most) == len(points) and max(most.values()) <= 50
+
+    st, pts = st.toDF("station", "lat", "lon"), pts.toDF("pid", "lat", "lon")
+    for limit in (20_000, 0):  # broadcast, shuffle
+        got = {r["pid"]: r["station"] for r in nearest_stations(pts, ["pid"], st, 1, broadcast_max_stations=limit).collect()}
+        assert got == {p: min((haversine(lat, lon, s[1], s[2]), s[0]) for s in stations)[1] for p, lat, lon in points}
+
+
 def test_fewer_stations_than_asked(spark):
     st_df = spark.createDataFrame([("a", 0.0, 0.0), ("b", 10.0, 10.0)], "station STRING, lat DOUBLE, lon DOUBLE")
     pt_df = spark.createDataFrame([(1, 1.0, 1.0)], "pid BIGINT, lat DOUBLE, lon DOUBLE")
@@ -107,4 +127,4 @@ def test_fewer_stations_than_asked(spark):
 def test_climatology_window_is_inclusive(spark, sf001):
     daily = climate.scan_daily_range(spark, sf001)
     bounds = daily.agg(F.min("time"), F.max("time")).first()
-    assert bounds[0] >= dt.date(2009, 12, 1) and bounds[1] <= dt.date(2019, 11, 30)
+    assert tuple(bounds) == (dt.date(2009, 12, 1), dt.date(2019, 11, 30))

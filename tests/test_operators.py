@@ -28,7 +28,7 @@ def test_salted_top_k_is_exact_with_a_hot_group(spark):
         rows.append((g, i, rng.randrange(50), 5 if g == 0 else g % 4))
     df = spark.createDataFrame(rows, "g INT, id INT, v INT, lim INT")
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = {(r["g"], r["rank"], r["id"]) for r in top_k_per_group(df, "g", order, F.col("lim"), salt_buckets=7).collect()}
+    got = {(r["g"], r["rank"], r["id"]) for r in top_k_per_group(df, "g", order, F.col("lim"), 5, salt_buckets=7).collect()}
 
     want = set()
     by_group: dict[int, list] = {}

@@ -4,7 +4,9 @@ runs Python per row, and the page reading is not repeated inside a filter."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from placerank.operators.ranking import first_of_subgroups
 from placerank.plans import climate, listings, scoring
 
 
@@ -83,3 +85,9 @@ def test_positions_need_no_single_partition(spark, sf001, job):
     df = job(spark, sf001)
     df.write.format("noop").mode("overwrite").save()
     assert "SinglePartition" not in executed(df)
+
+
+def test_rows_beyond_a_limit_are_cut_before_the_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS g", "id")
+    plan = executed(first_of_subgroups(rows, "g", [F.col("id")], F.lit(5), 5, 4, ["id"]))
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange hashpartitioning")

@@ -66,13 +66,24 @@ def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     months = F.date_trunc("month", "fetched_at")
     firsts = sorted(r[0] for r in feed.select(months.alias("m")).distinct().collect())
     half = firsts[len(firsts) // 2]
+    # The pages land in two files, and each run reads only the new one.
+    pages_dir = os.path.join(run, "pages")
+    even = F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+    t.listing_pages.where(even).coalesce(1).write.parquet(pages_dir)
     feed.where(months < F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
-    run_listing_stream(spark, land_dir, t.listing_pages, t.searches, target, work, ck, base=t.listings)
+    run_listing_stream(spark, land_dir, pages_dir, t.searches, target, work, ck, base=t.listings)
     first_ids = {r[0] for r in streamed_ids(spark, target).collect()}
 
+    t.listing_pages.where(~even).coalesce(1).write.mode("append").parquet(pages_dir)
+    feed.where(months < F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
     feed.where(months >= F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
-    run_listing_stream(spark, land_dir, t.listing_pages, t.searches, target, work, ck, base=t.listings)
+    run_listing_stream(spark, land_dir, pages_dir, t.searches, target, work, ck, base=t.listings)
     table = listings.read_listing_table(spark, target)
+    read = [spark.read.parquet(f"{work}/pages/{p}").count() for p in sorted(os.listdir(f"{work}/pages"))]
+    assert read == [t.listing_pages.where(even).count(), t.listing_pages.where(~even).count()]
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/page_rejects")
+    assert as_multiset(rejected.collect()) == as_multiset(listings.page_rejects(spark, sf001).collect())
+    assert len(os.listdir(f"{work}/listing_rejects")) == 2
 
     new_rows, _ = expected_ingest("sf0.01")
     want_ids = {r[0] for r in new_rows}
