@@ -4,8 +4,8 @@ A document's set of word shingles is hashed once.  The hash range is cut into
 bins and the smallest hash of each bin is the signature (one-permutation
 hashing); an empty bin copies a filled one that it draws at random, the same
 draw for every document (optimal densification).  Runs of bins form bands, and
-documents equal in a band share a bucket.  In each bucket only the first and the
-last document are paired with the others, so a bucket of n documents gives less
+documents equal in a band share a bucket.  In each bucket only the first document and
+one drawn at random are paired with the others, so a bucket of n documents gives less
 than 2 n pairs.  Pairs are confirmed on the full shingle sets, and confirmed links
 are followed to whole groups.
 """
@@ -27,6 +27,10 @@ BAND_BINS = 5
 BANDS = 50
 BINS = BAND_BINS * BANDS
 
+#: Buckets with the same documents draw their second hub in so many ways, by band.  Two
+#: similar documents that are both unlike one hub are then linked through another.
+HUB_DRAWS = 5
+
 #: For each bin, all bins in the random order in which an empty one looks for a filled one.
 _DRAWS = np.random.default_rng(11).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -120,12 +124,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
         signed.where("n_shingles > 0").groupBy("set_mark", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes"
     )
     banded = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("bands").alias("band")
+        "doc_id", F.posexplode("bands").alias("number", "band")
     )
-    hubs = saved(
-        banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first"), "buckets"
+    draw = F.xxhash64("doc_id", F.col("number") % HUB_DRAWS)
+    buckets = banded.groupBy("band").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max_by("doc_id", draw).alias("drawn")
     )
-    stars = banded.join(small(hubs), "band").select("doc_id", F.explode(F.array("first", "last")).alias("hub")).where("doc_id != hub")
+    hubs = saved(buckets.where("last > first").select("band", "first", "drawn"), "buckets")
+    stars = banded.join(small(hubs), "band").select("doc_id", F.explode(F.array("first", "drawn")).alias("hub")).where("doc_id != hub")
     pairs = saved(stars.select(F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("doc_id")).distinct(), "pairs")
     linked = _confirmed(pairs, narrow, shingle_words, min_percent)
     roots = connected_components(linked)
