@@ -24,6 +24,7 @@ DEFAULT_START = "2009-12-01"
 DEFAULT_END = "2019-11-30"
 READING_COLUMNS = ["station", "time", "tavg", "tmin", "tmax", "prcp"]
 MEASURES = ["tavg", "tmin", "tmax", "prcp"]
+MICROS_PER_DAY = 86_400_000_000
 
 
 # ----------------------------------------------------------------------------
@@ -107,6 +108,26 @@ def station_season_normals_of(season_years: DataFrame) -> DataFrame:
     )
 
 
+def late_readings_of(daily: DataFrame) -> DataFrame:
+    """Per station and season, the readings that landed after the season had closed.
+
+    A season closes when the next one begins, at midnight.  ``mean_days_late`` and
+    ``max_days_late`` tell how long after that they landed, in days with fractions.
+    Times are compared in UTC, whatever the session's time zone.
+    """
+    begun = season_start("time")
+    closed = F.unix_date(F.add_months(begun, 3)).cast("long") * F.lit(MICROS_PER_DAY)
+    late = (
+        daily.where(F.col("station").isNotNull() & F.col("time").isNotNull())
+        .select("station", begun.alias("season_start"), (F.unix_micros("loaded_at") - closed).alias("late"))
+        .where(F.col("late") >= 0)
+    )
+    days = F.col("late") / F.lit(MICROS_PER_DAY)
+    return late.groupBy("station", "season_start").agg(
+        F.count(F.lit(1)).alias("late_readings"), F.avg(days).alias("mean_days_late"), F.max(days).alias("max_days_late")
+    ).select("station", "season_start", season_name("season_start").alias("season"), "late_readings", "mean_days_late", "max_days_late")
+
+
 def climatology_of(daily: DataFrame, cities: DataFrame, start: str, end: str) -> DataFrame:
     """Per city and season, its station's normals rounded half-to-even to 2 places."""
     normals = station_season_normals_of(season_year_stats_of(in_window(clean_daily_of(daily), start, end)))
@@ -183,6 +204,11 @@ def build_climatology(
     return table
 
 
+def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that landed after their season had closed, per station and season."""
+    return late_readings_of(Tables(spark, root).daily_weather)
+
+
 def publish_weather_table(
     spark: SparkSession, root: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
     out_dir: str | None = None, table: str | None = None,

@@ -23,7 +23,7 @@ from functools import reduce
 from math import isqrt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placerank.functions.listing_text import (
@@ -540,6 +540,54 @@ def latest_listing_versions(spark: SparkSession, root: str) -> DataFrame:
     return latest_listing_versions_of(Tables(spark, root).listing_feed)
 
 
+def listing_price_changes_of(feed: DataFrame) -> DataFrame:
+    """The successive prices of each posting among well-typed feed rows, in the order of its updates.
+
+    Returns ``id, step, price, previous_price, changed_at``: step 1 is the first known
+    price, and each change adds a step.  Versions without a price don't count.
+    """
+    versions = clean_listing_feed_of(feed, "fetched_at").where(F.col("price").isNotNull())
+    updates = Window.partitionBy("id").orderBy("last_updated", "fetched_at", "price")
+    changes = (
+        versions.select("id", "price", "last_updated", "fetched_at")
+        .withColumn("previous_price", F.lag("price").over(updates))
+        .where(F.col("previous_price").isNull() | (F.col("previous_price") != F.col("price")))
+    )
+    return changes.select(
+        "id", F.row_number().over(updates).cast("long").alias("step"), "price", "previous_price",
+        F.col("last_updated").alias("changed_at"),
+    )
+
+
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The successive prices of every posting in the feed."""
+    return listing_price_changes_of(Tables(spark, root).listing_feed)
+
+
+def updated_listings_of(listings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored listings with the feed's latest version of each, unless that is older.
+
+    Every stored row stays one row.  Bedrooms and area, which the feed lacks, are kept,
+    and postings that aren't stored are left to the ingest.
+    """
+    latest = latest_listing_versions_of(feed).drop("fetched_at")
+    carried = [c for c in latest.columns if c != "id"]
+    versions = latest.select(F.col("id").alias("_id"), F.struct(*carried).alias("_new"))
+    renewed = F.col("_new.last_updated") >= F.col("last_updated")
+    return listings.join(versions, F.col("id") == F.col("_id"), "left").select(
+        *[F.when(renewed, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in carried else c for c in LISTING_COLUMNS]
+    )
+
+
+def update_stored_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored listings, brought up to date with the feed, as a new table that takes
+    the old one's place; return it.  The old table's files are left as they are."""
+    t = Tables(spark, root)
+    path = f"{new_run_dir(spark, 'update_stored_listings')}/listings"
+    updated_listings_of(t.listings, t.listing_feed).write.parquet(path)
+    return read_listing_table(spark, path)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named like the tables.
 # ----------------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from placerank.plans import climate, listings, scoring
+from placerank.plans import climate, listings, scoring, source_keys
 from tests.oracle import assert_same_rows, assert_same_rows_in_duckdb, run_sql
 
 CASES = [
@@ -40,6 +40,7 @@ CASES = [
     ("weighted_metrics", scoring.weighted_metrics, scoring.WEIGHTED_METRICS_SQL),
     ("rank_cities", scoring.rank_cities, scoring.RANK_CITIES_SQL),
     ("top_city", scoring.top_city, scoring.TOP_CITY_SQL),
+    ("unmatched_source_keys", source_keys.unmatched_source_keys, source_keys.UNMATCHED_SOURCE_KEYS_SQL),
     ("scan_listing_feed", listings.scan_listing_feed, listings.SCAN_LISTING_FEED_SQL),
     ("page_manifest", listings.page_manifest, listings.PAGE_MANIFEST_SQL),
     ("clean_listing_feed", listings.clean_listing_feed, listings.CLEAN_LISTING_FEED_SQL),

@@ -22,3 +22,14 @@ def test_days_count_once_and_empty_seasons_show(spark):
 def test_default_window_has_forty_seasons(spark, odd):
     got = climate.station_coverage(spark, odd).groupBy("station").agg({"days": "sum", "season": "count"}).collect()
     assert got and {(r["sum(days)"], r["count(season)"]) for r in got} == {(3652, 40)}
+
+
+def test_late_readings_count_from_the_close_of_their_season(spark):
+    # Readings made up for the test: winter closes on 1 March.
+    daily = spark.sql("""
+        SELECT * FROM VALUES
+          ("a", DATE "2012-02-29", TIMESTAMP "2012-03-01 00:00:00"), ("a", DATE "2011-12-01", TIMESTAMP "2012-03-04 12:00:00"),
+          ("a", DATE "2012-02-29", TIMESTAMP "2012-02-29 23:59:59"), ("a", DATE "2012-03-01", TIMESTAMP "2012-03-05 00:00:00"),
+          (NULL, DATE "2012-02-29", TIMESTAMP "2013-03-01 00:00:00") AS t(station, time, loaded_at)""")
+    got = [(r.station, str(r.season_start), r.season, *r[3:]) for r in climate.late_readings_of(daily).collect()]
+    assert got == [("a", "2011-12-01", "Winter", 2, 1.75, 3.5)]
