@@ -17,11 +17,6 @@ def round_half_even(c: Column | str, places: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, NULL when ``den`` is zero or either side is NULL."""
-    return F.try_divide(num, den)
-
-
 def sum_skipping_nulls(cols: list[Column]) -> Column:
     """Left-to-right sum where a NULL term adds nothing; 0.0 when all are NULL."""
     total = F.lit(0.0)

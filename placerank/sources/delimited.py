@@ -81,7 +81,3 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` in full with ``df``; return the new table."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
