@@ -4,10 +4,11 @@ A document's set of word shingles is hashed once.  The hash range is cut into
 bins and the smallest hash of each bin is the signature (one-permutation
 hashing); an empty bin copies a filled one that it draws at random, the same
 draw for every document (optimal densification).  Runs of bins form bands, and
-documents equal in a band share a bucket.  In each bucket only the first document and
-one drawn at random are paired with the others, so a bucket of n documents gives less
-than 2 n pairs.  Pairs are confirmed on the full shingle sets, and confirmed links
-are followed to whole groups.
+documents equal in a band share a bucket.  In each bucket the document with the
+fullest buckets is paired with the others, so a bucket of n documents gives less than
+n pairs.  Buckets that links don't join to one group get further such hubs, and what
+is left is compared by its rarest shingles, which finds every missing link.  Pairs are
+confirmed on the full shingle sets, and confirmed links are followed to whole groups.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placerank.llm.components import connected_components
@@ -27,10 +28,6 @@ BAND_BINS = 5
 BANDS = 50
 BINS = BAND_BINS * BANDS
 
-#: Buckets with the same documents draw their second hub in so many ways, by band.  Two
-#: similar documents that are both unlike one hub are then linked through another.
-HUB_DRAWS = 5
-
 #: For each bin, all bins in the random order in which an empty one looks for a filled one.
 _DRAWS = np.random.default_rng(11).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -124,17 +121,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
         signed.where("n_shingles > 0").groupBy("set_mark", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes"
     )
     banded = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.posexplode("bands").alias("number", "band")
-    )
-    draw = F.xxhash64("doc_id", F.col("number") % HUB_DRAWS)
-    buckets = banded.groupBy("band").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max_by("doc_id", draw).alias("drawn")
+        "doc_id", F.explode("bands").alias("band")
     )
-    hubs = saved(buckets.where("last > first").select("band", "first", "drawn"), "buckets")
-    stars = banded.join(small(hubs), "band").select("doc_id", F.explode(F.array("first", "drawn")).alias("hub")).where("doc_id != hub")
-    pairs = saved(stars.select(F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("doc_id")).distinct(), "pairs")
-    linked = _confirmed(pairs, narrow, shingle_words, min_percent)
-    roots = connected_components(linked)
+    roots = connected_components(_links(banded, narrow, shingle_words, min_percent))
     grouped = classes.join(
         roots.select(F.col("node").alias("first_id"), "component"), "first_id", "left"
     ).select("set_mark", "n_shingles", F.coalesce("component", "first_id").alias("component"))
@@ -146,6 +135,68 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
     )
 
 
+def _links(banded: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Confirmed links that join all similar documents that share a bucket: ``hub, doc_id``.
+
+    ``banded`` has a row ``doc_id, band`` for each document and bucket.
+    """
+    sizes = saved(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    members = saved(banded.join(small(sizes), "band").withColumn("component", F.col("doc_id")), "members")
+    links, before = None, None
+    while True:
+        busy = saved(members.groupBy("doc_id").agg(F.sum("size").alias("near")), "busy")
+        hubs = saved(
+            members.join(small(busy), "doc_id").groupBy("band")
+            .agg(F.max_by(F.struct("doc_id", "component"), F.struct("near", -F.col("doc_id"))).alias("hub")), "hubs"
+        )
+        starred = members.join(small(hubs), "band")
+        found = _confirmed(_pairs(starred, F.col("hub.doc_id"), F.col("hub.component")), texts, shingle_words, min_percent)
+        links = saved(found if links is None else links.unionByName(found), "confirmed")
+        roots = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "root")
+        # A hub has met its whole bucket, so only the other members can still lack a link.
+        rest = (
+            starred.where("doc_id != hub.doc_id").join(small(roots), "doc_id", "left")
+            .select("band", "doc_id", F.coalesce("root", "doc_id").alias("component"))
+        )
+        rest = saved(rest, "rest")
+        parts = rest.groupBy("band", "component").agg(F.count("*").alias("part"))
+        split = parts.groupBy("band").agg(F.sum("part").alias("size"), F.sum(F.col("part") * F.col("part")).alias("joined"))
+        split = saved(split.where("size * size > joined"), "split")
+        left = split.agg(F.sum((F.col("size") * F.col("size") - F.col("joined")) / 2)).first()[0]
+        if not left:
+            return links
+        members = saved(rest.join(small(split.select("band", "size")), "band"), "members")
+        if before is not None and left > before / 2:
+            open_ended = saved(members.select("doc_id", "component").distinct(), "open")
+            every = _sharing_rare_shingles(open_ended, texts, shingle_words, min_percent)
+            return links.unionByName(_confirmed(every, texts, shingle_words, min_percent))
+        before = left
+
+
+def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """All pairs of ``members`` (``doc_id, component``) that can be similar enough and aren't joined yet.
+
+    Sets that share ``min_percent`` of their union differ in so few shingles that they
+    have one in common among the rarest of each, so common passages pair nothing.
+    """
+    sets = rows_with(texts, "doc_id", members).mapInArrow(_set_rows(shingle_words), "doc_id long, shingles array<long>")
+    each = saved(sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).distinct(), "shingles")
+    common = each.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    shared = each.join(common, "shingle").withColumn("others", F.count("*").over(Window.partitionBy("doc_id")))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("seen", "shingle")) + F.col("size") - F.col("others")
+    rare = shared.withColumn("rank", rank).where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * min_percent / 100) + 1)
+    rare = saved(rare.select("doc_id", "shingle", "size").join(small(members), "doc_id"), "rare")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
+    fitting = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * min_percent
+    return _pairs(rare.join(other, "shingle").where(F.col("doc_id") < F.col("other_doc_id")).where(fitting), F.col("other_doc_id"), F.col("other_component"))
+
+
+def _pairs(met: DataFrame, hub: Column, component: Column) -> DataFrame:
+    """The distinct pairs of documents that no link joins yet."""
+    apart = met.where(F.col("component") != component)
+    return saved(apart.select(F.least(hub, "doc_id").alias("hub"), F.greatest(hub, "doc_id").alias("doc_id")).distinct(), "pairs")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     members = saved(pairs.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct(), "members")

@@ -42,11 +42,10 @@ def plain_groups(rows: dict[int, str | None], size: int, percent: int) -> dict[i
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     group = {i: i for i in rows}
+    links = [(a, b) for a in rows for b in rows if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in rows:
-        for a in rows:
-            for b in rows:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     return group
 
 
@@ -58,6 +57,19 @@ def test_near_duplicate_groups(spark, size, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_edited_copies_of_one_text_form_one_group(spark):
+    # Each copy is like the master, which stands in the middle of the ids, but not like the other copies.
+    master, rows = prose(80, 300), {}
+    for i in range(121):
+        copy = list(master)
+        for k in random.Random(i).sample(range(5, 295), 0 if i == 60 else 7):
+            copy[k] = f"edit{i}x{k}"
+        rows[i] = " ".join(copy)
+    found = near_duplicates.group_near_duplicates(frame(spark, rows), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == plain_groups(rows, 3, 85)
+    assert {r.component_id for r in found if r.doc_id in (0, 60, 120)} == {0}
+
+
 def test_signature_agreement_estimates_similarity():
     draw = np.random.default_rng(5)
     for size in (40, 4000):
