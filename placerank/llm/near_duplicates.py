@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placerank.llm.components import connected_components
-from placerank.llm.tables import read, rows_with, saved, small
+from placerank.llm.tables import one_row_each, read, rows_with, saved, small
 from placerank.llm.text_hashing import mix, runs, shingle_sets
 
 BAND_BINS = 5
@@ -123,7 +123,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
     banded = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
         "doc_id", F.explode("bands").alias("band")
     )
-    roots = connected_components(_links(banded, narrow, shingle_words, min_percent))
+    roots = connected_components(_links(banded, one_row_each(narrow, "doc_id"), shingle_words, min_percent))
     grouped = classes.join(
         roots.select(F.col("node").alias("first_id"), "component"), "first_id", "left"
     ).select("set_mark", "n_shingles", F.coalesce("component", "first_id").alias("component"))
@@ -215,9 +215,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_perce
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Drop every document but the first of each near-duplicate group; columns stay as they are."""
+    """Drop every document but the first of each near-duplicate group; columns stay as they are.
+
+    Of rows that repeat a ``doc_id`` one stays.  Rows without a ``doc_id`` stay.
+    """
     dropped = saved(group_near_duplicates(docs).where("not kept").select("doc_id"), "dropped")
-    return rows_with(docs, "doc_id", dropped, keep=False)
+    return one_row_each(rows_with(docs, "doc_id", dropped, keep=False), "doc_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placerank.llm.tables import read, saved, small
+from placerank.llm.tables import read, repeated_keys, rows_with, saved, small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Column that tells apart the rows of a repeated ``doc_id``.
+COPY = "__copy"
+
 #: Documents summed in one task when a queue's running total is built.
 QUEUE_SLICE_ROWS = 5_000
 
@@ -48,7 +51,7 @@ def _queued(docs: DataFrame, weights: tuple[float, ...], share: float, most: flo
     """Each document with its source's figures and the words of its queue up to and with it (``upto``)."""
     sized = saved(
         docs.where("doc_id is not null").select(
-            "doc_id", F.col("source").cast("string").alias("source"),
+            "doc_id", F.col(COPY) if COPY in docs.columns else F.lit(0).cast("long").alias(COPY), F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         ),
         "sizes",
@@ -66,11 +69,11 @@ def _queued(docs: DataFrame, weights: tuple[float, ...], share: float, most: flo
         .join(targets.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
         .select(F.col("source").alias("__source"), F.col("slice").alias("__slice"), "before", "source_size", "target")
     )
-    within = Window.partitionBy("source", "slice").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "slice").orderBy("draw", "doc_id", COPY).rowsBetween(Window.unboundedPreceding, 0)
     return (
         shuffled.withColumn("within", F.sum("size").over(within))
         .join(small(saved(starts, "starts")), F.col("source").eqNullSafe(F.col("__source")) & (F.col("slice") == F.col("__slice")))
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("before") + F.col("within")).alias("upto"))
+        .select("doc_id", COPY, "source", "size", "source_size", "target", (F.col("before") + F.col("within")).alias("upto"))
     )
 
 
@@ -108,28 +111,41 @@ def mix_counts(
     )
 
 
-def mix_order(
-    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2, seed: int = 0
-) -> DataFrame:
-    """The mix itself, in order: ``doc_id, lap, finish_time``, one row for each time a document is taken."""
+def _entries(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
+    """One row for each time the mix takes a row of ``docs``: ``doc_id, __copy, lap, finish_time``."""
     lap = F.explode(F.array(*[F.lit(k) for k in range(most)])).alias("lap")
     return (
         _queued(docs, weights, share, most, seed)
         .select("*", lap)
         .where(_taken_in(F.col("lap")))
-        .select("doc_id", "lap", ((F.col("lap") * F.col("source_size") + F.col("upto")) / F.col("target")).alias("finish_time"))
-        .orderBy("finish_time", "doc_id", "lap")
+        .select("doc_id", COPY, "lap", ((F.col("lap") * F.col("source_size") + F.col("upto")) / F.col("target")).alias("finish_time"))
     )
 
 
+def mix_order(
+    docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: int = 2, seed: int = 0
+) -> DataFrame:
+    """The mix itself, in order: ``doc_id, lap, finish_time``, one row for each time a document is taken."""
+    return _entries(docs, weights, share, most, seed).orderBy("finish_time", "doc_id", "lap").select("doc_id", "lap", "finish_time")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix in training order, repeats as repeated rows; columns stay as they are."""
-    order = saved(mix_order(docs, **options), "mix")
-    entries = order.select(F.col("doc_id").alias("__mixed_id"), F.col("lap").alias("__lap"), F.col("finish_time").alias("__time"))
+    """The documents of the mix in training order, repeats as repeated rows; columns stay as they are.
+
+    Rows that repeat a ``doc_id`` are numbered first, so each meets only its own entries.
+    """
+    repeated = repeated_keys(docs, "doc_id")
+    numbered = docs.withColumn(COPY, F.lit(0).cast("long"))
+    if not repeated.isEmpty():
+        copies = saved(rows_with(docs, "doc_id", repeated).withColumn(COPY, F.monotonically_increasing_id()), "copies")
+        numbered = rows_with(numbered, "doc_id", repeated, keep=False).unionByName(copies)
+    entries = saved(_entries(numbered, **options), "mix").select(
+        F.col("doc_id").alias("__mixed_id"), F.col(COPY).alias("__mixed_copy"), F.col("lap").alias("__lap"), F.col("finish_time").alias("__time")
+    )
     return (
-        docs.join(small(entries), docs["doc_id"] == F.col("__mixed_id"))
-        .orderBy("__time", "__mixed_id", "__lap")
-        .select(*[docs[c] for c in docs.columns])
+        numbered.join(small(entries), (F.col("doc_id") == F.col("__mixed_id")) & (F.col(COPY) == F.col("__mixed_copy")))
+        .orderBy("__time", "__mixed_id", "__mixed_copy", "__lap")
+        .select(*docs.columns)
     )
 
 

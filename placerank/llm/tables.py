@@ -37,3 +37,16 @@ def rows_with(df: DataFrame, key: str, keys: DataFrame, keep: bool = True) -> Da
     """Rows of ``df`` whose ``key`` is (or with ``keep=False`` is not) in the first column of ``keys``."""
     ids = small(keys.select(F.col(keys.columns[0]).alias("__wanted_key")))
     return df.join(ids, df[key] == F.col("__wanted_key"), "left_semi" if keep else "left_anti")
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The keys that more than one row of ``df`` has."""
+    return saved(df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key), "repeated")
+
+
+def one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """Keep a single row of each ``key``; rows without one stay.  Only repeated rows are shuffled."""
+    repeated = repeated_keys(df, key)
+    if repeated.isEmpty():
+        return df
+    return rows_with(df, key, repeated, keep=False).unionByName(rows_with(df, key, repeated).dropDuplicates([key]))

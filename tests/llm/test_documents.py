@@ -100,6 +100,15 @@ def test_mix_reaches_targets(spark):
     assert order.groupby("doc_id").size().to_dict() == got[got["times"] > 0].set_index("doc_id")["times"].to_dict()
 
 
+def test_mix_takes_each_repeated_row_on_its_own(spark):
+    docs = frame(spark, {i: " ".join(prose(i, 20)) for i in range(8)})
+    docs = docs.unionByName(docs.where("doc_id = 3")).unionByName(docs.where("doc_id = 3"))
+    times = source_mixing.mix_order(docs).groupBy("doc_id").count().collect()
+    mixed = source_mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.groupBy("doc_id").count().collect()} == {tuple(r) for r in times}
+
+
 def test_repeated_lines(spark):
     rows = {
         0: "one two three four five six\n\nshort line", 1: "one two three four five six", 2: "one two CHANGED four five six\nshort line",
@@ -198,11 +207,11 @@ def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
     docs = frame(spark, texts())
     spark.createDataFrame([(0, 1, 0), (3, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(0, " ".join(prose(2, 30)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for table in (docs, docs.limit(0)):
+    for table in (docs, docs.limit(0), docs.unionByName(docs).unionByName(docs)):
         now = table
         for name, step in corpus_pipeline.STAGES:
             now = step(spark, now, str(tmp_path))
             assert name == "token shards" or now.columns == docs.columns
-            if name == "benchmark passages" and table is docs:
+            if name == "benchmark passages" and not table.isEmpty():
                 assert sorted(r.doc_id for r in now.collect()) == [0, 4, 5, 6, 7, 9, 10, 11]
         now.collect()
