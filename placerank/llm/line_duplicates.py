@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placerank.llm.tables import read, rows_with, saved, small
 
-#: Shorter lines stay: headings, list marks and brackets repeat for good reason.
+#: Shorter lines only count as repeats when no word differs: one word is too much of them.
 MIN_WORDS = 5
 
 
@@ -29,7 +29,7 @@ def _words(line: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode_outer(_split(F.col("text"))).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", _words(F.col("line")).alias("words"))
+    return lines.select("doc_id", "line_no", "line", _words(F.col("line")).alias("words"))
 
 
 def _halves(words: Column) -> Column:
@@ -46,7 +46,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of which an earlier line is a copy but for at most one word.
 
     ``docs`` needs ``doc_id`` and ``text``.  A word may be changed, added or dropped;
-    case and white space don't matter; lines under ``MIN_WORDS`` words don't count.
+    case and white space don't matter.  Lines under ``MIN_WORDS`` words must be equal and
+    hold a letter, so that brackets, rules and list marks stay.
     Returns ``doc_id, line_no, first_doc_id, first_line_no, edits``: each repeated
     line (numbered from 0) with the earliest such line, by document and line number.
 
@@ -55,8 +56,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     long_enough = F.size("words") >= MIN_WORDS
+    compared = long_enough | F.col("line").rlike(r"\p{L}")
     hashed = _lines(docs).select(
-        "doc_id", "line_no", F.when(long_enough, F.xxhash64("words")).alias("whole"), F.when(long_enough, _halves(F.col("words"))).alias("halves")
+        "doc_id", "line_no", F.when(compared, F.xxhash64("words")).alias("whole"), F.when(long_enough, _halves(F.col("words"))).alias("halves")
     )
     # Filtered once written: a filter on the hashes would have Spark compute them twice.
     lines = saved(hashed, "lines").where("whole is not null")
@@ -83,7 +85,7 @@ def _one_word_apart(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """For each of the distinct ``lines``, the earliest one before it that is one word apart."""
     lines = saved(lines, "near-lines")
     texts = rows_with(docs, "doc_id", saved(lines.select("doc_id").distinct(), "near-docs"))
-    words = saved(_lines(texts).withColumn("whole", F.xxhash64("words")).join(small(lines), ["doc_id", "line_no", "whole"], "left_semi").distinct(), "near-words")
+    words = saved(_lines(texts).drop("line").withColumn("whole", F.xxhash64("words")).join(small(lines), ["doc_id", "line_no", "whole"], "left_semi").distinct(), "near-words")
     # What stands before and after each word is hashed by position, from the left and
     # from the right, so a line of n words emits 2 n + 1 hashes at a cost of order n.
     each = words.select("doc_id", "line_no", "whole", F.size("words").alias("size"), F.posexplode_outer("words").alias("at", "word"))

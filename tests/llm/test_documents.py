@@ -113,11 +113,12 @@ def test_repeated_lines(spark):
     rows = {
         0: "one two three four five six\n\nshort line", 1: "one two three four five six", 2: "one two CHANGED four five six\nshort line",
         3: "one two three four five six seven", 4: "two three four five six", 5: "one two other other five six", 6: None, 7: "",
+        8: "同じ行です\n---\n}", 9: "同じ行です\n---\n}", 10: "short lines",
     }
     found = line_duplicates.repeated_lines(frame(spark, rows)).collect()
-    assert {(r.doc_id, r.line_no, r.first_doc_id, r.edits) for r in found} == {(1, 0, 0, 0), (2, 0, 0, 1), (3, 0, 0, 1), (4, 0, 0, 1)}
+    assert {(r.doc_id, r.line_no, r.first_doc_id, r.edits) for r in found} == {(1, 0, 0, 0), (2, 0, 0, 1), (3, 0, 0, 1), (4, 0, 0, 1), (2, 1, 0, 0), (9, 0, 8, 0)}
     kept = {r.doc_id: r.text for r in line_duplicates.without_repeated_lines(frame(spark, rows)).collect()}
-    assert kept == rows | {1: "", 2: "short line", 3: "", 4: ""}
+    assert kept == rows | {1: "", 2: "", 3: "", 4: "", 9: "---\n}"}
 
 
 def test_toxicity_learns_from_examples(spark):
