@@ -13,6 +13,9 @@ Each module holds one operator as functions of DataFrames plus a thin job of
 * ``url_filter``        - exact url rules in a cascade of Bloom filters.
 * ``secret_scan``       - credentials in texts, found through trigrams.
 * ``benchmark_overlap`` - passages of test sets inside documents.
+* ``similarity_join``   - exact groups of similar documents (token-group matrix).
+* ``source_divergence`` - how the sources of a language differ in their words.
+* ``conversation_repair`` - the cheapest edits that mend a conversation's turns.
 
 ``corpus_pipeline.py`` at the top of the repository chains five of them.
 """

@@ -65,6 +65,7 @@ class Words:
     """The words of a run of texts: byte bounds, and the text each belongs to."""
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray = SPACED):
+        self._data = data
         up, self._down = _POWERS.upto(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=self._sums[1:])
@@ -82,6 +83,14 @@ class Words:
         end = self.end if longest is None else np.minimum(self.end, self.start + longest)
         return mix((self._sums[end] - self._sums[self.start]) * self._down[self.start])
 
+    def spelled(self, which: np.ndarray) -> pa.Array:
+        """The chosen words themselves, with ``A-Z`` lower-cased."""
+        size = self.end[which] - self.start[which]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        letters = self._data[np.repeat(self.start[which] - ends[:-1], size) + np.arange(ends[-1])]
+        letters = letters + np.uint8(32) * ((letters >= 65) & (letters <= 90))
+        return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters.tobytes())).cast(pa.string())
+
 
 def runs(texts: pa.Array, kinds: np.ndarray = SPACED) -> Iterator[tuple[int, Words]]:
     """Split a column of texts into runs; yield each run's first row and its words.
