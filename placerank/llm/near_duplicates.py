@@ -168,6 +168,15 @@ def _links(banded: DataFrame, texts: DataFrame, shingle_words: int, min_percent:
         members = saved(rest.join(small(split.select("band", "size")), "band"), "members")
         if before is not None and left > before / 2:
             open_ended = saved(members.select("doc_id", "component").distinct(), "open")
+            # First the fullest document of each part is compared with those of the others.  That joins
+            # most parts of a text with many copies, and joined documents need no comparison.
+            centres = open_ended.join(small(busy), "doc_id").groupBy("component").agg(F.max_by("doc_id", F.struct("near", -F.col("doc_id"))).alias("doc_id"))
+            centred = _confirmed(_sharing_rare_shingles(saved(centres, "centres"), texts, shingle_words, min_percent), texts, shingle_words, min_percent)
+            links = saved(links.unionByName(centred), "confirmed")
+            roots = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("root"))
+            open_ended = saved(
+                open_ended.join(small(roots), "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("component")), "open"
+            )
             every = _sharing_rare_shingles(open_ended, texts, shingle_words, min_percent)
             return links.unionByName(_confirmed(every, texts, shingle_words, min_percent))
         before = left
@@ -177,7 +186,8 @@ def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, shingle_words:
     """All pairs of ``members`` (``doc_id, component``) that can be similar enough and aren't joined yet.
 
     Sets that share ``min_percent`` of their union differ in so few shingles that they
-    have one in common among the rarest of each, so common passages pair nothing.
+    have one in common among the rarest of each, so common passages pair nothing.  What
+    they can share from that shingle on must suffice as well.
     """
     sets = rows_with(texts, "doc_id", members).mapInArrow(_set_rows(shingle_words), "doc_id long, shingles array<long>")
     each = saved(sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).distinct(), "shingles")
@@ -185,9 +195,10 @@ def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, shingle_words:
     shared = each.join(common, "shingle").withColumn("others", F.count("*").over(Window.partitionBy("doc_id")))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("seen", "shingle")) + F.col("size") - F.col("others")
     rare = shared.withColumn("rank", rank).where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * min_percent / 100) + 1)
-    rare = saved(rare.select("doc_id", "shingle", "size").join(small(members), "doc_id"), "rare")
-    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
-    fitting = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * min_percent
+    rare = saved(rare.select("doc_id", "shingle", "size", "rank").join(small(members.select("doc_id", "component")), "doc_id"), "rare")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "rank", "component")])
+    most = 1 + F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
+    fitting = most * (100 + min_percent) >= (F.col("size") + F.col("other_size")) * min_percent
     return _pairs(rare.join(other, "shingle").where(F.col("doc_id") < F.col("other_doc_id")).where(fitting), F.col("other_doc_id"), F.col("other_component"))
 
 
