@@ -1,21 +1,7 @@
-"""Expressions that type feed text and read result pages, all JVM-side.
-
-The result pages are HTML.  A page is cut into whole tags and the texts between
-them by one regular expression, and a fold over these pieces follows which result
-block and which ``housing`` span is open.  All of it is built-in functions.
-
-* Markup inside comments, scripts and quoted attribute values is ignored.
-* Attribute and tag names match in any case; values may have either quote or none.
-* Class tests look for a whole entry of the class list (``housing tight`` counts as
-  ``housing``; ``result-meta-x`` doesn't count as ``result-meta``).
-* An element ends at its own closing tag, whatever lies nested in it.
-"""
+"""Expressions that type feed text and the housing tokens of result pages, all JVM-side."""
 
 from __future__ import annotations
 
-import json
-from html.entities import html5
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,120 +59,9 @@ def failed_columns(checks: list[tuple[str, Column]]) -> Column:
 
 
 # ----------------------------------------------------------------------------
-# Reading result pages
+# Housing tokens of a result block
 # ----------------------------------------------------------------------------
 
-# A comment, a script, a whole tag, another declaration, or the text up to the next "<".
-_PIECE = (
-    r"""(?is)<!--.*?(?:-->|\z)|<script\b.*?</script\s*>|</?[a-z](?:[^"'>]++|"[^"]*+"|'[^']*+')*+>"""
-    r"""|</?[a-z][^>]*+>|<[!?/][^>]*+>|<[^<]*+|[^<]++"""
-)
-_START_TAG = r"^<[A-Za-z]"
-_TAG_NAME = r"^</?([A-Za-z][^\s/>]*)"
-#: Elements without content or closing tag.
-_VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
-# Any white space Python's str.split() splits on: Unicode white space plus the
-# four ASCII information separators.
-_WHITE_SPACE = r"(?U)[\s\x{1c}-\x{1f}]+"
-_REFERENCE = r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+"
-
-
-def _attribute(name: str) -> str:
-    """Start tag with an attribute of exactly this name; group 1 is its value."""
-    other = rf"""[\s/]++(?!{name}[\s=/>])[^\s=/>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?+"""
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|(?<!["'])[^\s>]*+)"""
-    return rf"(?is)^<[a-z][^\s/>]*+(?:{other})*+[\s/]++{name}(?=[\s=/>])(?:\s*+=\s*+{value})?+"
-
-
-def _classes(tag: Column) -> Column:
-    return F.split(F.regexp_extract(tag, _attribute("class"), 1), r"\s+")
-
-
-def page_pieces(html: Column | str) -> Column:
-    """Array of a page's tags and texts, in document order."""
-    return F.regexp_extract_all(_c(html), F.lit(_PIECE), F.lit(0))
-
-
-def data_ids(pieces: Column) -> Column:
-    """Array of every data-id attribute value, in document order."""
-    pattern = _attribute("data-id")
-    return F.transform(F.filter(pieces, lambda p: p.rlike(pattern)), lambda p: F.regexp_extract(p, pattern, 1))
-
-
-def count_result_blocks(pieces: Column) -> Column:
-    """Number of elements whose class list holds ``result-meta``."""
-    return F.size(F.filter(pieces, lambda p: p.contains("result-meta") & p.rlike(_START_TAG) & F.array_contains(_classes(p), "result-meta")))
-
-
-def _described(piece: Column) -> Column:
-    """What the fold over a page asks of a piece; ``turn`` is 1 where an element opens and -1 where one closes."""
-    is_text = ~piece.startswith("<")
-    named = piece.contains("result-meta") | piece.contains("housing")
-    return F.struct(
-        F.when(is_text, "").otherwise(F.lower(F.regexp_extract(piece, _TAG_NAME, 1))).alias("name"),
-        F.when(is_text, 0).when(piece.startswith("</"), -1).when(piece.rlike(_START_TAG), 1).otherwise(0).alias("turn"),
-        F.when(~is_text & named & piece.rlike(_START_TAG), _classes(piece)).alias("classes"),
-        # Without its tags a text holds no "<", which is free to part the blocks.
-        F.when(is_text, piece).when(piece.rlike(r"^</?[A-Za-z!?/]"), "").otherwise(F.regexp_replace(piece, "<", "&lt;")).alias("text"),
-    )
-
-
-def _follow(state: Column, piece: Column) -> Column:
-    """Take one piece: ``depth`` counts open elements named like the block, ``span`` those like its housing span."""
-    starts_block = piece["classes"].isNotNull() & F.array_contains(piece["classes"], "result-meta")
-    depth = F.when(state["depth"] > 0, state["depth"] + F.when(piece["name"] == state["block"], piece["turn"]).otherwise(0)).otherwise(
-        F.when(starts_block & ~piece["name"].isin(*_VOID_TAGS), 1).otherwise(0)
-    )
-    is_span = piece["name"] == "span"
-    opens = piece["classes"].isNotNull() & is_span & (state["depth"] > 0) & F.array_contains(piece["classes"], "housing")
-    span = F.when(depth <= 0, 0).when(state["span"] > 0, state["span"] + F.when(is_span, piece["turn"]).otherwise(0)).otherwise(
-        F.when(opens, 1).otherwise(0)
-    )
-    return F.struct(
-        F.when((state["depth"] == 0) & starts_block, piece["name"]).otherwise(state["block"]).alias("block"),
-        F.greatest(depth, F.lit(0)).alias("depth"),
-        span.alias("span"),
-        F.when(starts_block, F.concat(state["texts"], F.lit("<")))
-        .when((state["span"] > 0) & (span == 0), F.concat(state["texts"], F.lit(" ")))
-        .when((state["span"] > 0) & (piece["text"] != ""), F.concat(state["texts"], piece["text"]))
-        .otherwise(state["texts"]).alias("texts"),
-    )
-
-
-def _decode_entities(text: Column) -> Column:
-    """Decode all character references, by name or number; unknown names stay as they are."""
-    names = {k[:-1]: v for k, v in html5.items() if k.endswith(";")}
-    common = {k: names[k] for k in ("nbsp", "amp", "lt", "gt", "quot", "ensp", "emsp", "thinsp")}
-    named = F.from_json(F.lit(json.dumps(common | names)), "map<string,string>")
-
-    def decoded(part: Column) -> Column:
-        digits = F.regexp_extract(part, r"^&#[xX]?0*([0-9a-fA-F]*)", 1)
-        base = F.when(part.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
-        code = F.when(F.length(digits) <= 7, base.try_cast("int"))
-        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        character = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
-        return F.when(part.startswith("&#") & (F.length(part) > 2), character).when(
-            part.startswith("&"), F.coalesce(F.try_element_at(named, F.regexp_extract(part, "^&([^;]*)", 1)), part)
-        ).otherwise(part)
-
-    parts = F.regexp_extract_all(text, F.lit(_REFERENCE), F.lit(0))
-    return F.when(text.contains("&"), F.array_join(F.transform(parts, decoded), "")).otherwise(text)
-
-
-def housing_tokens(pieces: Column) -> Column:
-    """For each result block, the white-space tokens of the text of its housing spans.
-
-    Inner tags are removed (``900ft<sup>2</sup>`` reads ``900ft2``) and
-    entities decoded (``&nbsp;`` is white space) before splitting.
-    """
-    start = F.struct(F.lit("").alias("block"), F.lit(0).alias("depth"), F.lit(0).alias("span"), F.lit("").alias("texts"))
-    texts = F.split(F.aggregate(F.transform(pieces, _described), start, _follow, lambda s: s["texts"]), "<")
-    return F.transform(
-        F.slice(texts, 2, F.size(texts)),
-        lambda text: F.filter(F.split(_decode_entities(text), _WHITE_SPACE), lambda t: t != F.lit("")),
-    )
-
-
 def bedrooms_token(tokens: Column) -> Column:
     """First character of the first token containing ``br`` (``10br`` -> ``1``)."""
     first = F.get(F.filter(tokens, lambda t: t.contains("br")), 0)

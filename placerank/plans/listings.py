@@ -11,8 +11,7 @@ Flow
 4. Rows whose integer id the stored listing table lacks are appended; rows
    whose bedrooms or area text is not an integer go to rejects instead.
 
-Everything per page (comment stripping, attribute and block extraction,
-tokenising) is a built-in expression evaluated where the page is read; the
+Pages are read where they lie, in Arrow batches, and never move between tasks; the
 only shuffles are the anti join of the page features against the stored ids and
 their join with the feed, both keyed on the posting id, which spreads evenly.
 """
@@ -28,18 +27,15 @@ from pyspark.sql import functions as F
 
 from placerank.functions.listing_text import (
     bedrooms_token,
-    count_result_blocks,
-    data_ids,
     failed_columns,
     geotag_part,
-    housing_tokens,
     integer_fails,
     integer_value,
-    page_pieces,
     price_fails,
     price_value,
     square_feet_token,
 )
+from placerank.functions.result_pages import PARTS_SCHEMA, read_pages
 from placerank.operators.ranking import top_k_per_group
 from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables
 from placerank.workspace import materialize, new_run_dir
@@ -127,36 +123,16 @@ def page_manifest_of(searches: DataFrame, domain: str = BOARD_DOMAIN) -> DataFra
 
 def page_parts_of(pages: DataFrame) -> DataFrame:
     """Per page row: its data-id values and each result block's housing tokens."""
-    return pages.select("url", "fetched_at", page_pieces("html").alias("_pieces")).select(
-        "url", "fetched_at", data_ids(F.col("_pieces")).alias("ids"), housing_tokens(F.col("_pieces")).alias("blocks")
-    )
-
+    return pages.select("url", "fetched_at", "html").mapInArrow(read_pages, PARTS_SCHEMA)
 
-# The page jobs expand arrays with the *outer* generators and drop the empty
-# rows after them.  For a plain explode Catalyst infers a "non-empty array"
-# filter and pushes it below the page reading by copying the reading into it,
-# which reads every page several times; an outer generator infers nothing and
-# the filter on its output stays above it.
 
 def extract_listing_ids_of(pages: DataFrame) -> DataFrame:
-    parts = page_parts_of(pages)
-    return (
-        parts.select("url", "fetched_at", F.posexplode_outer("ids").alias("pos", "data_id"))
-        .where(F.col("pos").isNotNull())
-        .select("url", "fetched_at", F.col("pos").cast("int"), "data_id")
-    )
+    return page_parts_of(pages).select("url", "fetched_at", F.posexplode("ids").alias("pos", "data_id"))
 
 
 def extract_housing_tokens_of(pages: DataFrame) -> DataFrame:
-    parts = page_parts_of(pages)
-    blocks = parts.select("url", "fetched_at", F.posexplode_outer("blocks").alias("block", "tokens")).where(
-        F.col("block").isNotNull()
-    )
-    return (
-        blocks.select("url", "fetched_at", F.col("block").cast("int"), F.posexplode_outer("tokens").alias("tok", "token"))
-        .where(F.col("tok").isNotNull())
-        .select("url", "fetched_at", "block", F.col("tok").cast("int"), "token")
-    )
+    blocks = page_parts_of(pages).select("url", "fetched_at", F.posexplode("blocks").alias("block", "tokens"))
+    return blocks.select("url", "fetched_at", "block", F.posexplode("tokens").alias("tok", "token"))
 
 
 def _block_features(tokens: Column) -> Column:
@@ -180,7 +156,7 @@ def read_pages_of(pages: DataFrame) -> DataFrame:
 
 def features_of_read_pages(read: DataFrame) -> DataFrame:
     """``url, fetched_at, id, bedrooms, square_feet`` of pages whose counts agree."""
-    return read.select("url", "fetched_at", F.explode_outer("pairs").alias("z")).where(F.col("z").isNotNull()).select(
+    return read.select("url", "fetched_at", F.explode("pairs").alias("z")).select(
         "url", "fetched_at", F.col("z.id").alias("id"), F.col("z.f.bedrooms").alias("bedrooms"),
         F.col("z.f.square_feet").alias("square_feet"),
     )
@@ -201,23 +177,9 @@ def extract_page_features_of(pages: DataFrame) -> DataFrame:
 
 
 def page_rejects_of(pages: DataFrame) -> DataFrame:
-    """Pages whose id and block counts differ.
-
-    Only the counts are read.  The test is an outer ``explode`` of a
-    one-element array rather than a filter: Catalyst pushes a filter below the
-    projection by copying the projected expressions into it, which would read
-    every page twice, while a generator keeps the reading in one projection.
-    """
-    counts = pages.select("url", "fetched_at", page_pieces("html").alias("_pieces")).select(
-        "url", "fetched_at",
-        F.size(data_ids(F.col("_pieces"))).alias("ids"), count_result_blocks(F.col("_pieces")).alias("blocks"),
-    )
-    differ = F.when(
-        F.col("ids") != F.col("blocks"), F.array(F.struct(F.col("ids").alias("ids"), F.col("blocks").alias("blocks")))
-    )
-    return counts.select("url", "fetched_at", F.explode_outer(differ).alias("_c")).where(F.col("_c").isNotNull()).select(
-        "url", "fetched_at", "_c.ids", "_c.blocks"
-    )
+    """Pages whose id and block counts differ."""
+    counts = page_parts_of(pages).select("url", "fetched_at", F.size("ids").alias("ids"), F.size("blocks").alias("blocks"))
+    return counts.where(F.col("ids") != F.col("blocks"))
 
 
 # ----------------------------------------------------------------------------
@@ -514,7 +476,7 @@ def approx_distinct_postings(spark: SparkSession, root: str, log_entries: int =
     Ids are counted by theta sketches of ``2 ** log_entries`` hashes, merged across
     partitions: exact up to about that many ids, within about 1 % beyond.
     """
-    sketch = F.theta_sketch_agg("id", log_entries)
+    sketch = F.theta_sketch_agg(F.concat(F.lit("#"), F.col("id")), log_entries)  # empty texts are not counted
     return Tables(spark, root).listing_feed.groupBy("site").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("distinct_ids")
     )
@@ -554,7 +516,7 @@ def listing_price_changes_of(feed: DataFrame) -> DataFrame:
         .where(F.col("previous_price").isNull() | (F.col("previous_price") != F.col("price")))
     )
     return changes.select(
-        "id", F.row_number().over(updates).cast("long").alias("step"), "price", "previous_price",
+        "id", F.row_number().over(updates).alias("step"), "price", "previous_price",
         F.col("last_updated").alias("changed_at"),
     )
 

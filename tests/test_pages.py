@@ -2,8 +2,7 @@
 
 The expected values come from Python's ``html.parser`` walking the element
 tree (comments and script bodies are not text), the way a tolerant HTML
-parser reads the page; the Spark jobs read the same pages with built-in
-regular expressions.
+parser reads the page.
 """
 
 from __future__ import annotations
@@ -143,6 +142,10 @@ BLOCK = '<span class="result-meta"><span class="housing">2br</span></span>'
     ("<a data-id=7 data-ids='8'><a data-id><a href=x/ data-id = '9'>", ["7", "", "9"], []),
     ('<div class="result-meta"><div>x</div><span class="housing">1br</span><span class="housing">2br</span></div>', [], [["1br", "2br"]]),
     ("<script>'<a data-id=\"5\">'</script><!-- <a data-id='6'> " + ANCHOR, [], []),
+    ('<div class="result-meta">a<div class="result-meta"><span class="housing">1br</span></div><span class="housing">2br</span></div>' + BLOCK, [],
+     [["2br"], ["1br"], ["2br"]]),
+    ('<i class="result-meta"><b><span class="housing">1br<i>x</b>9br</i><span class="housing">8br</span>', [], [["1brx"]]),
+    ("<title>" + ANCHOR + "</title><style>" + BLOCK + "</style>" + BLOCK.replace("2br", "2br&nbsp900ft2"), [], [["2br", "900ft2"]]),
     ("", [], []),
     (None, None, None),
 ])

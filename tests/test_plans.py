@@ -1,5 +1,5 @@
 """Plan checks: filters and column choices reach the Parquet scan, no job
-runs Python per row, and the page reading is not repeated inside a filter."""
+runs Python per row, and pages are read once."""
 
 from __future__ import annotations
 
@@ -63,9 +63,7 @@ def test_rent_scan_reads_only_what_it_needs(spark, sf001):
 @pytest.mark.parametrize("job", [listings.extract_page_features, listings.page_rejects, listings.extract_listing_ids])
 def test_pages_are_read_once(spark, sf001, job):
     plan = optimized(job(spark, sf001))
-    filters = [line for line in plan.splitlines() if "Filter" in line]
-    assert all("regexp" not in line for line in filters), filters
-    assert sum(line.count("regexp_extract_all(html") for line in plan.splitlines()) == 1
+    assert sum("MapInArrow" in line for line in plan.splitlines()) == 1
 
 
 def test_growing_tables_are_read_once_per_ranking(spark, sf001):
