@@ -37,6 +37,7 @@ from placerank.functions.listing_text import (
 )
 from placerank.functions.result_pages import PARTS_SCHEMA, read_pages
 from placerank.operators.ranking import top_k_per_group
+from placerank.sources.delimited import replace_table
 from placerank.sources.tables import LISTING_COLUMNS, SCHEMAS, Tables
 from placerank.workspace import materialize, new_run_dir
 
@@ -87,6 +88,12 @@ def clean_listing_feed_of(feed: DataFrame, *more: str) -> DataFrame:
     return typed.where(F.size("_failed") == 0).drop("_failed")
 
 
+def well_typed(feed: DataFrame) -> DataFrame:
+    """The feed's rows that can be typed, as they were delivered."""
+    fails = [integer_fails("id"), integer_fails("repost_of"), price_fails("price")]
+    return feed.where(F.col("id").isNotNull() & ~reduce(lambda a, b: a | b, fails))
+
+
 def feed_rejects_of(feed: DataFrame) -> DataFrame:
     typed = typed_feed_of(feed)
     return typed.where(F.size("_failed") > 0).select(
@@ -526,28 +533,42 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return listing_price_changes_of(Tables(spark, root).listing_feed)
 
 
-def updated_listings_of(listings: DataFrame, feed: DataFrame) -> DataFrame:
+def updated_listings_of(listings: DataFrame, feed: DataFrame, broadcast_max_versions: int = 1_000_000) -> DataFrame:
     """Stored listings with the feed's latest version of each, unless that is older.
 
     Every stored row stays one row.  Bedrooms and area, which the feed lacks, are kept,
-    and postings that aren't stored are left to the ingest.
+    and postings that aren't stored are left to the ingest.  Up to ``broadcast_max_versions``
+    versions (a few hundred bytes each) are sent to every executor, so that a small feed
+    doesn't shuffle the stored table.
     """
-    latest = latest_listing_versions_of(feed).drop("fetched_at")
+    latest = materialize(latest_listing_versions_of(feed).drop("fetched_at"))
     carried = [c for c in latest.columns if c != "id"]
     versions = latest.select(F.col("id").alias("_id"), F.struct(*carried).alias("_new"))
+    if latest.count() <= broadcast_max_versions:
+        versions = F.broadcast(versions)
     renewed = F.col("_new.last_updated") >= F.col("last_updated")
     return listings.join(versions, F.col("id") == F.col("_id"), "left").select(
         *[F.when(renewed, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in carried else c for c in LISTING_COLUMNS]
     )
 
 
-def update_stored_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored listings, brought up to date with the feed, as a new table that takes
-    the old one's place; return it.  The old table's files are left as they are."""
+def update_stored_listings(
+    spark: SparkSession, root: str, target: str | None = None, broadcast_max_versions: int = 1_000_000
+) -> DataFrame:
+    """Bring the stored listings up to date with the feed; return the new table.
+
+    ``target`` is the folder of the stored table to replace, which is also the one
+    that is updated.  The result is written in full beside it, in the run's folder,
+    before the table is replaced from there: a job that fails leaves one of the two whole.
+    Without ``target`` the listings of ``root`` are updated, and the new table stays in the
+    run's folder.
+    """
     t = Tables(spark, root)
-    path = f"{new_run_dir(spark, 'update_stored_listings')}/listings"
-    updated_listings_of(t.listings, t.listing_feed).write.parquet(path)
-    return read_listing_table(spark, path)
+    stored = t.listings if target is None else read_listing_table(spark, target)
+    run_dir = new_run_dir(spark, "update_stored_listings")
+    updated_listings_of(stored, t.listing_feed, broadcast_max_versions).write.parquet(f"{run_dir}/listings")
+    new = read_listing_table(spark, f"{run_dir}/listings")
+    return new if target is None else replace_table(new, target)
 
 
 # ----------------------------------------------------------------------------

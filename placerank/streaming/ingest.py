@@ -14,24 +14,35 @@ expire, so there is no watermark and no row is ever dropped as late.
 Result pages are a stream of their own, read before the feed: each run parses only
 the page files that landed since the last one and adds them to a table without
 markup.  The page features of that table are what every micro-batch joins.
+
+A posting's page may land long after the posting.  Postings without a page wait, however
+long it takes: each micro-batch writes down its own, and when new pages have been read,
+all that wait are ingested again, as a part of their own named after the newest pages.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from placerank.functions.listing_text import integer_fails
 from placerank.plans.listings import (
     ingest_into,
     manifest_features_of,
     read_listing_table,
     read_pages_of,
+    well_typed,
     write_page_table,
 )
 from placerank.sources.tables import SCHEMAS
 
 BATCH_PREFIX = "stream-batch-"
+#: Folders of postings that had to wait for their page.
+LATE_PREFIX = "stream-late-"
 
 
 def batch_folder(batch_id: int) -> str:
@@ -58,11 +69,37 @@ def read_landed_pages(
         .start()
     )
     query.awaitTermination()
-    nothing = read_pages_of(spark.createDataFrame([], SCHEMAS["listing_pages"]))
+    # The schema comes from the reader of pages itself.
+    return read_files(spark, f"{work_dir}/pages", read_pages_of(spark.createDataFrame([], SCHEMAS["listing_pages"])).schema)
+
+
+def read_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All Parquet files below ``path``; no rows if there are none yet."""
     try:
-        return spark.read.schema(nothing.schema).option("recursiveFileLookup", "true").parquet(f"{work_dir}/pages")
-    except AnalysisException:  # no page has landed yet
-        return nothing
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def last_part(files: DataFrame, prefix: str) -> int:
+    """The highest number among the folders called ``prefix`` that hold files of ``files``; -1 without any."""
+    return max((int(n) for path in files.inputFiles() for n in re.findall(rf"/{prefix}(\d+)/", path)), default=-1)
+
+
+def ingest_waiting(
+    spark: SparkSession, read: DataFrame, searches: DataFrame, target: str, work_dir: str, base: DataFrame | None
+) -> None:
+    """Ingest the waiting postings whose page is among those read since this was last done.
+
+    The folder written tells which pages are done.  A run that is stopped before leaves
+    no such folder, so the next one does the same pages again.
+    """
+    newest, done = last_part(read, BATCH_PREFIX), last_part(read_files(spark, target, SCHEMAS["listings"]), LATE_PREFIX)
+    if newest <= done:
+        return
+    number = F.regexp_extract(F.col("_metadata.file_path"), rf"/{BATCH_PREFIX}(\d+)/", 1).cast("long")
+    waiting = read_files(spark, f"{work_dir}/waiting", SCHEMAS["listing_feed"])
+    ingest_into(waiting, manifest_features_of(read.where(number > done), searches), target, f"{LATE_PREFIX}{newest:08d}", work_dir, base=base)
 
 
 def run_listing_stream(
@@ -83,16 +120,22 @@ def run_listing_stream(
     ``target`` is the folder micro-batches append to; ``base``, when given, is
     a read-only stored listing table whose ids also count as seen.
     ``checkpoint`` holds the queries' checkpoints and ``work_dir`` the pages read so
-    far (keep both to resume), staged rows, rejects per micro-batch and the page
-    features of this run.
+    far and the postings that wait for theirs (keep both folders to resume), staged
+    rows, rejects per micro-batch and the page features of this run.
     """
     features_path = f"{work_dir}/page_features"
     read = read_landed_pages(spark, pages_dir, work_dir, f"{checkpoint}/pages", max_files_per_trigger)
+    ingest_waiting(spark, read, searches, target, work_dir, base)
     manifest_features_of(read, searches).write.mode("overwrite").parquet(features_path)
 
     def ingest_micro_batch(batch: DataFrame, batch_id: int) -> None:
         features = spark.read.parquet(features_path)
-        ingest_into(batch, features, target, batch_folder(batch_id), work_dir, base=base)
+        part = batch_folder(batch_id)
+        ingest_into(batch, features, target, part, work_dir, base=base)
+        # A page whose numbers can't be read doesn't end the waiting: another may follow.
+        paired = features.where(~integer_fails("bedrooms") & ~integer_fails("square_feet"))
+        waiting = well_typed(batch).join(paired, F.col("id") == F.col("_page_id"), "left_anti")
+        waiting.write.mode("overwrite").parquet(f"{work_dir}/waiting/{part}")
 
     feed = (
         spark.readStream.schema(SCHEMAS["listing_feed"])
@@ -112,7 +155,7 @@ def streamed_ids(spark: SparkSession, target: str) -> DataFrame:
     """Distinct integer ids the stream has appended to the listing table."""
     table = read_listing_table(spark, target)
     return (
-        table.where(F.col("_metadata.file_path").contains(f"/{BATCH_PREFIX}"))
+        table.where(F.col("_metadata.file_path").rlike(f"/({BATCH_PREFIX}|{LATE_PREFIX})"))
         .select("id")
         .distinct()
     )

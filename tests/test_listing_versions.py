@@ -66,3 +66,18 @@ def test_stored_listings_take_newer_versions(spark):
     assert got[:2] == [new, new]
     assert sorted((r[-1], r[3]) for r in got[2:]) == [(0, "2020-09-02 10:00"), (7, "2020-09-08 10:00"), (8, "2020-09-02 10:00")]
     assert listings.updated_listings_of(once, feed).exceptAll(once).isEmpty()
+
+
+def test_stored_table_is_replaced(spark, tmp_path):
+    def stored(id_):
+        return (id_, None, "old", "u", "2020-09-01 09:00", "2020-09-01 10:00", 1.0, False, 1.0, 2.0, "s", 2, 800)
+
+    root, target = str(tmp_path), f"{tmp_path}/stored"
+    spark.createDataFrame([stored(7), stored(8)], SCHEMAS["listings"]).write.parquet(f"{target}/run-1")
+    spark.createDataFrame([stored(9)], SCHEMAS["listings"]).write.parquet(f"{root}/listings.parquet")
+    spark.createDataFrame([row("7", "2020-09-02 10:00", 5, "$20"), row("9", "2020-09-02 10:00", 5, "$30")], FEED).write.parquet(f"{root}/listing_feed.parquet")
+    prices = {r.id: r.price for r in listings.update_stored_listings(spark, root, target).collect()}
+    assert prices == {7: 20.0, 8: 1.0}
+    assert {r.id: r.price for r in listings.read_listing_table(spark, target).collect()} == prices
+    assert {r.id: r.price for r in listings.update_stored_listings(spark, root, broadcast_max_versions=0).collect()} == {9: 30.0}
+    assert spark.read.parquet(f"{root}/listings.parquet").first().price == 1.0

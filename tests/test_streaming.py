@@ -4,6 +4,7 @@ batch result exactly - nothing dropped as late, nothing counted twice."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placerank.plans import climate, listings
-from placerank.sources.tables import Tables
-from placerank.streaming.ingest import run_listing_stream, streamed_ids
+from placerank.sources.tables import SCHEMAS, Tables
+from placerank.streaming.ingest import LATE_PREFIX, run_listing_stream, streamed_ids
 from placerank.streaming.weather import current_season_year_stats, run_weather_stream
 from tests.oracle import as_multiset
 from tests.test_ingest import expected_ingest
@@ -55,6 +56,48 @@ def test_weather_stream_resumes_and_matches_batch(spark, sf001, tmp_path, compac
     assert os.path.isdir(os.path.join(out, "snapshots")) == (compact_every == 3)
 
 
+def rejects_of(spark, work: str):
+    return as_multiset(spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/listing_rejects").collect())
+
+
+def test_postings_wait_for_their_page(spark, tmp_path):
+    # The postings and pages are made up.
+    feed_dir, pages_dir, target, work, ck = (str(tmp_path / p) for p in ("feed", "pages", "listings", "work", "checkpoint"))
+    searches = spark.createDataFrame([(1, "s", "a", "apa", "newest", 120)], SCHEMAS["searches"])
+    url = listings.page_manifest_of(searches).first().url
+
+    def post(*ids: str) -> None:
+        when = datetime(2020, 9, 1)
+        rows = [(i, None, "n", "u", "2020-09-01 10:00", "2020-09-01 10:00", "$900", None, True, None, "s", "a", "apa", when) for i in ids]
+        spark.createDataFrame(rows, SCHEMAS["listing_feed"]).coalesce(1).write.mode("append").parquet(feed_dir)
+
+    def publish(listing_id: str, housing: str = "2br") -> None:
+        html = f'<a data-id="{listing_id}"></a><p class="result-meta"><span class="housing">{housing}</span></p>'
+        spark.createDataFrame([(url, datetime(2020, 9, 1), html)], SCHEMAS["listing_pages"]).coalesce(1).write.mode("append").parquet(pages_dir)
+
+    def stored() -> list[int]:
+        run_listing_stream(spark, feed_dir, pages_dir, searches, target, work, ck)
+        return sorted(r.id for r in listings.read_listing_table(spark, target).collect())
+
+    post("1", "2", "3", "x")
+    publish("1")
+    assert stored() == [1]
+    publish("2")
+    publish("3", "xbr")  # no number of bedrooms
+    assert stored() == [1, 2]
+    assert stored() == [1, 2]
+    # A run that stops before its late postings are written leaves them to the next one.
+    late = next(p for p in (tmp_path / "listings").iterdir() if p.name.startswith(LATE_PREFIX) and p.name > LATE_PREFIX + "00000000")
+    for file in late.iterdir():
+        file.unlink()
+    assert stored() == [1, 2]
+    post("2", "4")
+    publish("3")
+    publish("4")
+    assert stored() == [1, 2, 3, 4]
+    assert len(rejects_of(spark, work)) == 2
+
+
 def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     feed = t.listing_feed
@@ -74,8 +117,8 @@ def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     run_listing_stream(spark, land_dir, pages_dir, t.searches, target, work, ck, base=t.listings)
     first_ids = {r[0] for r in streamed_ids(spark, target).collect()}
 
+    # The other pages land after many of their postings, which waited for them.
     t.listing_pages.where(~even).coalesce(1).write.mode("append").parquet(pages_dir)
-    feed.where(months < F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
     feed.where(months >= F.lit(half)).coalesce(1).write.mode("append").parquet(land_dir)
     run_listing_stream(spark, land_dir, pages_dir, t.searches, target, work, ck, base=t.listings)
     table = listings.read_listing_table(spark, target)
@@ -83,7 +126,7 @@ def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     assert read == [t.listing_pages.where(even).count(), t.listing_pages.where(~even).count()]
     rejected = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/page_rejects")
     assert as_multiset(rejected.collect()) == as_multiset(listings.page_rejects(spark, sf001).collect())
-    assert len(os.listdir(f"{work}/listing_rejects")) == 2
+    assert rejects_of(spark, work) == as_multiset(listings.listing_rejects(spark, sf001).collect())
 
     new_rows, _ = expected_ingest("sf0.01")
     want_ids = {r[0] for r in new_rows}
@@ -92,8 +135,7 @@ def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     assert got_ids == want_ids
     # An id appended by an earlier micro-batch is never appended again later.
     per_batch = (
-        table.where(F.col("_metadata.file_path").contains("/stream-batch-"))
-        .select("id", F.regexp_extract(F.col("_metadata.file_path"), r"stream-batch-(\d+)", 1).alias("b"))
+        table.select("id", F.regexp_extract(F.col("_metadata.file_path"), r"/(stream-\w+-\d+)/", 1).alias("b"))
         .groupBy("id").agg(F.countDistinct("b").alias("batches"))
     )
     assert per_batch.where(F.col("batches") > 1).count() == 0
