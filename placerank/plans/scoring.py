@@ -506,7 +506,21 @@ PROFILE_RANGE = "profile_range"
 N_PROFILES = len(BEDROOMS) * len(COMMUTE_COLUMNS) * 2 ** 4 * len(PRIORITY_COLUMNS) ** 3
 
 
-def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
+def profile_number() -> Column:
+    """The number of the profile in the columns ``PROFILE_COLUMNS``; null where a value isn't offered."""
+    offered = {
+        "bedrooms": BEDROOMS, "commute": _COMMUTES, "summer": TEMPERATURE_PREFERENCES, "winter": TEMPERATURE_PREFERENCES,
+        "diversity": LEVEL_PREFERENCES, "education": LEVEL_PREFERENCES,
+        "first": _PRIORITY_CHOICES, "second": _PRIORITY_CHOICES, "third": _PRIORITY_CHOICES,
+    }
+    number = F.lit(0)
+    for name, values in offered.items():
+        place = F.array_position(F.array(*[F.lit(v) for v in values]), F.col(name).cast("int") if name == "bedrooms" else F.col(name))
+        number = number * len(values) + F.when(place > 0, place - 1)
+    return number
+
+
+def profile_city_metrics(spark: SparkSession, root: str, profiles: DataFrame | None = None) -> DataFrame:
     """Every (profile, city) pair with the city's six normalised metrics under
     that profile (before priority weights): ``profile`` number, the nine
     profile values, ``city_id`` and the six metric columns.
@@ -516,7 +530,8 @@ def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
     all 19 variant columns are computed once per city and normalised once;
     the per-profile values are then a projection over the per-city row.  The
     city rows are spread over the cluster before each is expanded into one
-    row per profile.  Metric columns carry the prefix ``m_`` (the profile has
+    row per profile.  ``profiles`` limits them to the numbers in its column ``profile``,
+    of which there are at most ``N_PROFILES``.  Metric columns carry the prefix ``m_`` (the profile has
     its own ``commute``, ``diversity`` and ``education`` columns).
     """
     t = Tables(spark, root)
@@ -570,6 +585,8 @@ def profile_city_metrics(spark: SparkSession, root: str) -> DataFrame:
             ).alias("profile"),
         )
     )
+    if profiles is not None:
+        expanded = expanded.join(F.broadcast(profiles.select("profile").distinct()), "profile", "left_semi")
     prof = _profile_grid_columns(F.col("profile"))
     expanded = expanded.select("*", *[c.alias(n) for n, c in prof.items()])
 

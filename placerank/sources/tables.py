@@ -46,6 +46,14 @@ SCHEMAS: dict[str, str] = {
     ),
     "zip_codes": "zip BIGINT, city_id BIGINT, state STRING",
     "income": "zip BIGINT, bracket STRING, agi DOUBLE, returns BIGINT",
+    "submissions": (
+        "submission_id BIGINT, submitted_at TIMESTAMP, bedrooms BIGINT, commute STRING, summer STRING, winter STRING, "
+        "diversity STRING, education STRING, first STRING, second STRING, third STRING"
+    ),
+    "crime": (
+        "agency_id BIGINT, city_id BIGINT, month DATE, violent BIGINT, property BIGINT, population BIGINT, "
+        "reported_at TIMESTAMP"
+    ),
     "weather": (
         "city STRING, season STRING, tavg DOUBLE, tmin DOUBLE, tmax DOUBLE, "
         "prcp DOUBLE"

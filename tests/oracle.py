@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = [
     "cities", "demographics", "stations", "daily_weather", "searches", "listing_feed",
-    "listing_pages", "listings", "zip_codes", "income",
+    "listing_pages", "listings", "zip_codes", "income", "submissions", "crime",
 ]
 
 

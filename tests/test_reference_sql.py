@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from placerank.plans import climate, listings, scoring, source_keys
+from placerank.plans import cities, climate, homes, listings, readings, scoring, source_keys
 from tests.oracle import assert_same_rows, assert_same_rows_in_duckdb, run_sql
 
 CASES = [
@@ -46,6 +46,15 @@ CASES = [
     ("clean_listing_feed", listings.clean_listing_feed, listings.CLEAN_LISTING_FEED_SQL),
     ("top_listings", listings.top_listings, listings.TOP_LISTINGS_SQL),
     ("approx_distinct_postings", listings.approx_distinct_postings, listings.APPROX_DISTINCT_POSTINGS_SQL),
+    ("repost_histories", homes.repost_histories, homes.REPOST_HISTORIES_SQL),
+    ("homes_on_offer", homes.homes_on_offer, homes.HOMES_ON_OFFER_SQL),
+    ("price_against_market", homes.price_against_market, homes.PRICE_AGAINST_MARKET_SQL),
+    ("station_gaps", readings.station_gaps, readings.STATION_GAPS_SQL),
+    ("choose_city_stations", readings.choose_city_stations, readings.CHOOSE_CITY_STATIONS_SQL),
+    ("complete_daily_readings", readings.complete_daily_readings, readings.COMPLETE_DAILY_READINGS_SQL),
+    ("score_crime", cities.score_crime, cities.SCORE_CRIME_SQL),
+    ("rent_burden", cities.rent_burden, cities.RENT_BURDEN_SQL),
+    ("unbeaten_cities", cities.unbeaten_cities, cities.UNBEATEN_CITIES_SQL),
 ]
 
 
@@ -57,6 +66,7 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
 # Queries that read the demographics survey, which must name each city once.
 READS_DEMOGRAPHICS = {
     "city_demographics", "city_metrics", "normalized_metrics", "weighted_metrics", "rank_cities", "top_city",
+    "unbeaten_cities",
 }
 
 
