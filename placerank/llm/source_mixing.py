@@ -91,8 +91,8 @@ def mix_counts(
 ) -> DataFrame:
     """How many words the mix takes of every document, repeats counted.
 
-    ``docs`` needs ``doc_id, text, source``.  Returns ``doc_id, source, size,
-    source_size, target, taken, times``.  Documents go in whole, up to ``most``
+    ``docs`` needs ``doc_id, text, source``.  Returns ``doc_id, size, source_size,
+    target, taken, times, source``.  Documents go in whole, up to ``most``
     times, so a source's taken words differ from its target by half a document at
     most.  The order is drawn from ``doc_id`` and ``seed``: reruns agree.
 
@@ -107,7 +107,7 @@ def mix_counts(
     return (
         _queued(docs, weights, share, most, seed)
         .withColumn("times", times)
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "times")
+        .select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "times", "source")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -204,6 +205,30 @@ def test_benchmark_passages(spark):
     assert {r.doc_id: r.doc_start - r.item_start for r in found} == {0: 80, 1: 80, 3: 75, 7: 0}
 
 
+def test_every_change_of_one_or_two_words_in_a_passage_is_found(spark):
+    item, docs = prose(90, 13), {}
+    for changed in [(), *combinations(range(13), 1), *combinations(range(13), 2), (0, 5, 9), (4, 8, 11)]:
+        own = [f"x{n}" if n in changed else w for n, w in enumerate(item)]
+        docs[len(docs)] = " ".join([*prose(200 + len(docs), 20), *own, *prose(400 + len(docs), 20)])
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.equal_words for r in benchmark_overlap.benchmark_passages(frame(spark, docs), tests).collect()}
+    assert found == {0: 13} | {i: 12 for i in range(1, 14)} | {i: 11 for i in range(14, 92)}
+
+
+def test_short_and_shared_items(spark):
+    template = " ".join(prose(91, 30))
+    items = [(i, f"{template} {' '.join(prose(1000 + i, 14))}") for i in range(2_000)]
+    items += [(5_000, "one two three four five six"), (5_001, "Yes."), (5_002, " ".join(prose(92, 12)))]
+    own = " ".join(prose(1500, 14))  # what item 500 says after the template
+    docs = {
+        0: f"so {template} end", 1: f"so {own} end", 2: "zero ONE two, three four five six seven", 3: "one two three four five", 4: "yes", 5: "yes yes",
+        6: "a " + " ".join(prose(92, 12)), 7: " ".join(template.split()[-8:]) + " " + " ".join(prose(1700, 14)[:6]), 8: None,
+    }
+    tests = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_overlap.benchmark_passages(frame(spark, docs), tests).collect()}
+    assert found == {(0, 0), (1, 500), (2, 5_000), (4, 5_001), (6, 5_002), (7, 700)}
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
     docs = frame(spark, texts())
     spark.createDataFrame([(0, 1, 0), (3, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
