@@ -59,7 +59,7 @@ def top_k_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(second_round)).where(F.col(rank_col) <= limit)
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """1-based position of every row of ``df`` in ``order``, a strict total
     order (end it with a unique key), without a single-partition window.
 
@@ -68,7 +68,8 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     the tagging is fixed.  Each partition numbers its own rows; the row count
     of every partition - one small row per partition, a table bounded by the
     partition count - gives the partitions' offsets, broadcast back by
-    partition number.
+    partition number.  ``kind`` is the type of the position; tables that can
+    exceed two billion rows need ``bigint``.
     """
     spark = df.sparkSession
     tagged = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
@@ -81,6 +82,6 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (
         tagged.join(F.broadcast(offset_table), "_part")
-        .withColumn(name, (F.col("_offset") + local).cast("int"))
+        .withColumn(name, (F.col("_offset") + local).cast(kind))
         .drop("_part", "_offset")
     )

@@ -5,6 +5,9 @@ folder the session names in ``spark.checkpoint.dir``.  When that setting is
 absent the jobs fall back to a folder under ``spark.sql.warehouse.dir``, which
 is the session's own location for managed tables; on a cluster it must not be a local one.  Nothing here uses a
 machine-local temporary folder.
+
+Intermediate tables and checkpoints are deleted when the session's JVM ends; the
+folders of job outputs stay.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     root = shared_root(spark)
     spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+    # Spark makes a folder of its own for this session below the one it is given.
+    _delete_at_exit(spark, spark.sparkContext.getCheckpointDir())
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -44,6 +49,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the session's JVM delete ``path``, an existing folder that this run made, when it ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
@@ -55,11 +66,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh work folder and read it back.
+def written(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write an intermediate table as Parquet to a fresh work folder and read it back.
 
     Later steps then read finished files, so losing an executor costs them nothing.
+    The folder lasts as long as the session's JVM.  ``options`` are those of the Parquet writer.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
+    _delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

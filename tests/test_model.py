@@ -1,19 +1,19 @@
-"""The fit model is judged on held-out profiles it never saw."""
+"""The fit model is judged on cities that it never saw."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from placerank.plans import model, scoring
 
 
-def test_fit_model_predicts_held_out_profiles(spark, sf001):
+def test_fit_model_beats_the_plain_guess_on_unseen_cities(spark, sf001):
     predictions = model.city_fit_model(spark, sf001)
-    assert predictions.columns == [*scoring.PROFILE_COLUMNS, "city_id", "score", "predicted_fit", "held_out"]
+    assert predictions.columns == [*scoring.PROFILE_COLUMNS, "city_id", "score", "predicted_fit", "typical_fit", "held_out"]
     assert predictions.count() == scoring.rank_all_profiles(spark, sf001).count()
-    held = predictions.where("held_out").select(*scoring.PROFILE_COLUMNS).distinct().count()
-    # About a fifth of the 16,384 profiles is held out.
-    assert 0.15 * scoring.N_PROFILES < held < 0.25 * scoring.N_PROFILES
-    assert model.held_out_r2(predictions) > 0.999
-    worst = predictions.where("held_out").agg(F.max(F.abs(F.col("score") - F.col("predicted_fit")))).first()[0]
-    assert worst < 0.01
+    cities = {r.held_out: r["count"] for r in predictions.select("city_id", "held_out").distinct().groupBy("held_out").count().collect()}
+    assert 0.1 < cities[True] / sum(cities.values()) < 0.3
+    assert predictions.where("predicted_fit is null or isnan(predicted_fit)").isEmpty()
+    # Most of a score comes from survey answers that the model can't know, less where weather has priority.
+    weather_first = predictions.where("first = 'Weather' and second = 'Weather'")
+    for rows, share in ((predictions, 1), (weather_first, 0.9)):
+        unseen = model.errors(rows).where("held_out").first()
+        assert unseen.model_error < share * unseen.guess_error, unseen
