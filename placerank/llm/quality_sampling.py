@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.llm.tables import read, rows_with
+from placerank.llm.tables import read, rows_with, saved
 from placerank.llm.text_hashing import SIGNS, Words, mix, runs
 from placerank.operators.ranking import global_position
 
@@ -83,7 +83,9 @@ def resample(docs: DataFrame, target: DataFrame, keep_percent: int = 85, seed: i
     """
     weighed = importance(docs.where("doc_id is not null"), target)
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(2.0**53)
-    placed = global_position(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), [F.desc("draw"), F.asc("doc_id")])
+    # Sorting by range reads its input twice, which must not weigh the texts twice.
+    drawn = saved(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "draws")
+    placed = global_position(drawn, [F.desc("draw"), F.asc("doc_id")], kind="bigint")
     wanted = placed.agg(F.ceil(F.count("*") * keep_percent / 100)).first()[0]
     return placed.where(F.col("position") <= wanted).select("doc_id", "log_weight", "draw")
 

@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placerank.workspace import new_run_dir
+from placerank.workspace import written
 
 #: Up to this many rows of two or three numbers (about 32 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+saved = written
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared work folder and read it back.
-
-    Later steps then read finished files, so losing an executor costs them nothing.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a saved narrow table for broadcast if it has at most ``rows`` rows.
 

@@ -1,4 +1,4 @@
-"""Token ids in training order, in shards of a fixed number of equal sequences.
+"""Token ids in training order, in shards of an equal number of equal sequences.
 
 Texts become token ids, which are packed into sequences of a fixed length.  A keyed
 permutation gives every sequence its place in the training order: a Feistel network
@@ -6,8 +6,9 @@ shuffles the numbers below a power of four, and a result beyond the last sequenc
 shuffled again until it falls inside (cycle walking).  The order needs no stored
 shuffle: the key and the number of sequences say where each one stands.
 
-Sequence ``slot`` lies in shard ``slot // SHARD_SEQUENCES`` as row ``slot %
-SHARD_SEQUENCES``, so a reader that stopped at any slot can go on from there.
+All shards but the last hold the same number of sequences, the stride.  Sequence ``slot``
+lies in shard ``slot // stride`` as row ``slot % stride``, so a reader that stopped at any
+slot can go on from there.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from placerank.workspace import new_run_dir
 #: How the tokenizer's vocabulary expects texts to be split.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SEQUENCE_TOKENS = 1024
+#: The stride is a multiple of this many sequences (16 MB), and grows once there would be too many shards.
 SHARD_SEQUENCES = 8192
+MAX_SHARDS = 20_000
 ROUNDS = 6
 
 PACKED = "part int, number long, doc_ids array<long>, doc_starts array<long>, seq_starts array<int>, n_tokens int, tokens binary"
@@ -113,13 +116,18 @@ def permuted(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def shard_stride(count: int) -> int:
+    """How many of ``count`` sequences each shard holds: at most ``MAX_SHARDS`` shards are needed."""
+    return SHARD_SEQUENCES * max(1, -(-count // (SHARD_SEQUENCES * MAX_SHARDS)))
+
+
 def write_token_shards(docs: DataFrame, vocabulary: str, path: str, key: int = 0) -> DataFrame:
     """Write the token ids of all texts to ``path`` and return the written rows.
 
     ``docs`` needs ``doc_id`` and ``text``; ``vocabulary`` is a file of lines ``base64
     rank``.  Each row is one sequence of ``SEQUENCE_TOKENS`` ids, two bytes each (four
     from 65,536 words on), little-endian: ``slot, row, n_tokens, tokens, doc_ids,
-    doc_starts, seq_starts, shard``.  The lists say which documents a sequence holds,
+    doc_starts, seq_starts, shard``; see ``shard_stride`` for the rows of a shard.  The lists say which documents a sequence holds,
     from which of their tokens on, and where in the sequence.  The id after the last
     one of the vocabulary ends every text and fills the last sequences.
 
@@ -129,9 +137,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, path: str, key: int = 0
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     packed = texts.mapInArrow(_packer(load_ranks(spark, vocabulary)), PACKED)
-    staged = new_run_dir(spark, "sequences")
-    packed.write.option("compression", "zstd").parquet(staged)
-    packed = spark.read.schema(PACKED).parquet(staged)
+    packed = saved(packed, "sequences", compression="zstd")
     parts = saved(packed.groupBy("part").agg(F.count("*").alias("sequences")), "parts")
     count = parts.agg(F.sum("sequences")).first()[0] or 0
     before = F.sum("sequences").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -144,11 +150,12 @@ def write_token_shards(docs: DataFrame, vocabulary: str, path: str, key: int = 0
         return pd.Series(permuted(number.to_numpy(), count, key))
 
     placed = packed.join(small(saved(starts, "starts")), "part").withColumn("slot", slot(F.col("before") + F.col("number")))
+    stride = shard_stride(count)
     placed = placed.select(
-        "slot", (F.col("slot") % SHARD_SEQUENCES).cast("int").alias("row"), "n_tokens", "tokens", "doc_ids", "doc_starts", "seq_starts",
-        F.floor(F.col("slot") / SHARD_SEQUENCES).cast("long").alias("shard"),
+        "slot", (F.col("slot") % stride).cast("int").alias("row"), "n_tokens", "tokens", "doc_ids", "doc_starts", "seq_starts",
+        F.floor(F.col("slot") / stride).cast("long").alias("shard"),
     )
-    shards = max(1, -(-count // SHARD_SEQUENCES))
+    shards = max(1, -(-count // stride))
     (
         placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard").option("compression", "zstd").parquet(path)

@@ -9,12 +9,14 @@ rehashing) until the neighbours found are closer than what a wider one could add
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placerank.llm.tables import read, saved
+from placerank.llm.tables import read
 
 LINES = 48
 #: A vector is compared in full once it lies in this share of the windows.
@@ -25,9 +27,8 @@ FIRST_WIDTH = 0.5
 #: Stop once the window's half-width is this many times the distance of the last
 #: neighbour; vectors nearer than that one have then nearly surely collided enough.
 ENOUGH = 1.05
-#: Vectors and queries that meet in one task.
+#: Vectors that a task holds while the queries pass by.
 BLOCK_VECTORS = 16384
-BLOCK_QUERIES = 2048
 
 
 class Lines:
@@ -72,6 +73,30 @@ class Lines:
             width *= WIDEN
 
 
+def _searcher(count: int):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, ids, held, lines = None, [], [], None
+        for batch in batches:
+            for key, rows in batch.groupby(["block", "length"]):
+                if key != at:
+                    at, ids, held, lines = key, [], [], None
+                own, asked = rows[~rows["asked"]], rows[rows["asked"]]
+                if len(own):
+                    ids.append(own["vec_id"].to_numpy())
+                    held.append(np.stack(own["embedding"].to_numpy()))
+                if not held or not len(asked):
+                    continue
+                if lines is None:
+                    lines = Lines(np.concatenate(ids), np.concatenate(held))
+                out = []
+                for query_id, query in zip(asked["vec_id"].tolist(), asked["embedding"], strict=True):
+                    near, score = lines.search(query_id, np.asarray(query), count)
+                    out.append(pd.DataFrame({"query_id": query_id, "vec_id": near, "score": score}))
+                yield pd.concat(out)
+
+    return search
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` nearest of ``vectors`` to each of ``queries`` by cosine.
 
@@ -89,24 +114,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5) -> D
         return rows.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).withColumn("length", F.size("embedding"))
 
     vectors, queries = usable(vectors), usable(queries)
-    blocks, query_blocks = (1 + df.count() // rows for df, rows in ((vectors, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
-    # Every block of queries meets every block of vectors once.
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
-    asked = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("query_block")
-    left = vectors.select("*", own, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("query_block"))
-    right = queries.select("*", asked, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-
-    def search(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(index):
-            lines = Lines(index["vec_id"].to_numpy(), np.stack(index["embedding"].to_numpy()))
-            for query_id, query in zip(asked["vec_id"].tolist(), asked["embedding"], strict=True):
-                ids, score = lines.search(query_id, np.asarray(query), count)
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": score}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["length", "block", "query_block"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    blocks = 1 + vectors.count() // BLOCK_VECTORS
+    # Each vector goes to one block.  Each query goes to all of them, after the block's vectors.
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    rows = vectors.select("*", block, F.lit(False).alias("asked")).unionByName(queries.select("*", everywhere, F.lit(True).alias("asked")))
+    placed = rows.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "length", "asked")
+    found = placed.mapInPandas(_searcher(count), "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
