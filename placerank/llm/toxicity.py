@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled documents.
 
-Texts are compared by the cosine of their TF-IDF vectors over telling terms: words
-and beginnings of words that are significantly more frequent in toxic examples.
-The labelled examples form an inverted index in blocks, with the largest weight of
+Texts are compared by their TF-IDF vectors of unit length over all terms: words and
+beginnings of words.  Only telling terms, which are significantly more frequent in toxic
+examples, can match; the others count in the length of a vector, so that a single
+telling word weighs little in a long text.  The labelled examples form an inverted index in blocks, with the largest weight of
 each term in each block.  Those maxima bound what a block can score, so a search
 reads the blocks with the highest bounds and stops, with exact results, when no
 other block can hold a nearer example.
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,14 @@ MIN_SIGNIFICANCE = 16.0
 #: Of the examples with a term, at least this share must be toxic.  Common words that
 #: are merely a little more frequent in toxic texts tell nothing about a single one.
 MIN_TOXIC_SHARE = 0.5
+#: The terms in most examples have frequencies of their own, this many of them; all
+#: others count as if one example had them.
+FREQUENT_TERMS = 65_536
 #: Besides whole words, terms are the first so many bytes of longer ones.
 BEGINNINGS = (4, 5, 6)
 NEIGHBOURS = 25
-#: Weight of the overall toxic share in a vote, in neighbours of similarity 1.
-PRIOR_WEIGHT = 0.5
+#: For each neighbour, the overall toxic share votes too, as one of this similarity would.
+PRIOR_SIMILARITY = 0.008
 BLOCK = 64
 
 
@@ -50,22 +55,41 @@ def text_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(terms), np.concatenate(rows)
 
 
+def _tally(terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each text, the text each belongs to, and how often it stands there."""
+    order = np.lexsort((terms, rows))
+    terms, rows = terms[order], rows[order]
+    new = np.ones(len(terms), dtype=bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
+    start = np.flatnonzero(new)
+    return terms[start], rows[start], np.diff(np.append(start, len(terms)))
+
+
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, words in runs(batch.column(1), LETTERS):
-            terms, rows = text_terms(words)
-            order = np.lexsort((terms, rows))
-            terms, rows = terms[order], rows[order]
-            new = np.ones(len(terms), dtype=bool)
-            new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
-            start = np.flatnonzero(new)
-            count = np.diff(np.append(start, len(terms)))
+            terms, rows, times = _tally(*text_terms(words))
             yield pa.record_batch(
-                [batch.column(0).take(pa.array(rows[start] + first)), pa.array(terms[start].astype(np.int64)), pa.array(count)],
+                [batch.column(0).take(pa.array(rows + first)), pa.array(terms.astype(np.int64)), pa.array(times)],
                 names=["doc_id", "term", "times"],
             )
 
 
+@dataclass
+class Frequencies:
+    """How telling each term is by the number of examples that have it."""
+
+    terms: np.ndarray  # sorted hashes of the frequent terms
+    idf: np.ndarray
+    rare: float  # that of all other terms
+
+    def lengths(self, terms: np.ndarray, rows: np.ndarray, times: np.ndarray, texts: int) -> np.ndarray:
+        """The length of each text's vector over all its terms."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        weight = (1 + np.log(times)) * np.where(self.terms[at] == terms, self.idf[at], self.rare)
+        return np.sqrt(np.bincount(rows, weight * weight, minlength=texts))
+
+
 @dataclass
 class Examples:
     """Labelled examples as an inverted index in blocks."""
@@ -81,9 +105,8 @@ class Examples:
     toxic_share: float
     plain_share: float  # toxic share of the examples without any of the terms
 
-    def vector(self, terms: np.ndarray, times: np.ndarray) -> np.ndarray:
-        weight = (1 + np.log(times)) * self.idf[terms]
-        return weight / np.sqrt((weight * weight).sum())
+    def vector(self, terms: np.ndarray, times: np.ndarray, length: float) -> np.ndarray:
+        return (1 + np.log(times)) * self.idf[terms] / length
 
     def nearest(self, terms: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples that share a term, with their cosines, nearest first."""
@@ -102,16 +125,19 @@ class Examples:
             found, score = found[best], score[best]
         return found, score
 
-    def vote(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, np.ndarray]:
+    def vote(self, terms: np.ndarray, times: np.ndarray, length: float) -> tuple[float, np.ndarray]:
         """The toxic share among the nearest examples, weighted by similarity, and these examples."""
         if not len(terms):
             return self.plain_share, self.ids[:0]
-        found, score = self.nearest(terms, self.vector(terms, times))
-        toxic = (score * self.toxic[found]).sum() + PRIOR_WEIGHT * self.toxic_share
-        return float(toxic / (score.sum() + PRIOR_WEIGHT)), self.ids[found]
+        found, score = self.nearest(terms, self.vector(terms, times, length))
+        if not len(found):
+            return self.plain_share, self.ids[:0]
+        prior = PRIOR_SIMILARITY * len(found)
+        toxic = (score * self.toxic[found]).sum() + prior * self.toxic_share
+        return float(toxic / (score.sum() + prior)), self.ids[found]
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> Examples:
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[Examples, Frequencies]:
     """Index the labelled documents; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
     Uses a fixed random sample of at most ``MAX_EXAMPLES`` of them.  Null labels
@@ -139,13 +165,23 @@ def learn(docs: DataFrame, labels: DataFrame) -> Examples:
         .where(F.col("significance") >= MIN_SIGNIFICANCE).orderBy(F.desc("significance"), "term").limit(MAX_TERMS)
     )
     telling = telling.select("term", "seen").toPandas()
+    frequent = counted.groupBy("term").agg(F.count("*").cast("double").alias("seen")).orderBy(F.desc("seen"), "term").limit(FREQUENT_TERMS)
+    frequent = pd.concat([frequent.toPandas(), telling]).drop_duplicates("term").sort_values("term", key=lambda t: t.astype("uint64"))
+    known = F.broadcast(docs.sparkSession.createDataFrame(frequent, "term long, seen double"))
+    weight = (1 + F.log("times")) * F.log(total / F.coalesce("seen", F.lit(1.0)))
+    lengths = counted.join(known, "term", "left").groupBy("doc_id").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
     wanted = docs.sparkSession.createDataFrame(telling[["term"]], "term long")
-    postings = counted.join(F.broadcast(wanted), "term").select("doc_id", "term", "times", "toxic").toPandas()
+    postings = (
+        counted.join(F.broadcast(wanted), "term").join(F.broadcast(lengths), "doc_id")
+        .select("doc_id", "term", "times", "toxic", "length").toPandas()
+    )
     telling = telling[_of_their_own(telling["term"], postings, toxic / total)]
     postings = postings[postings["term"].isin(telling["term"])]
     hashes = telling["term"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return _index(hashes[order], np.log(total / telling["seen"].to_numpy(dtype=float))[order], postings, label)
+    examples = _index(hashes[order], np.log(total / telling["seen"].to_numpy(dtype=float))[order], postings, label)
+    idf = np.log(total / frequent["seen"].to_numpy(dtype=float))
+    return examples, Frequencies(frequent["term"].to_numpy(dtype=np.int64).view(np.uint64), idf, np.log(total))
 
 
 def _of_their_own(terms, postings, share: float) -> np.ndarray:
@@ -174,8 +210,7 @@ def _of_their_own(terms, postings, share: float) -> np.ndarray:
 def _index(terms: np.ndarray, idf: np.ndarray, postings, label: dict[int, int]) -> Examples:
     ids, place = np.unique(postings["doc_id"].to_numpy(dtype=np.int64), return_inverse=True)
     term = np.searchsorted(terms, postings["term"].to_numpy(dtype=np.int64).view(np.uint64))
-    weight = (1 + np.log(postings["times"].to_numpy(dtype=float))) * idf[term]
-    weight /= np.sqrt(np.bincount(place, weight * weight, minlength=len(ids)))[place]
+    weight = (1 + np.log(postings["times"].to_numpy(dtype=float))) * idf[term] / postings["length"].to_numpy(dtype=float)
     order = np.lexsort((place, term))
     term, place, weight = term[order], place[order], weight[order]
     blocks = -(-len(ids) // BLOCK)
@@ -189,7 +224,7 @@ def _index(terms: np.ndarray, idf: np.ndarray, postings, label: dict[int, int])
     return Examples(terms, idf, ids, toxic, place, weight, cut, peak, share, plain)
 
 
-def _scorer(examples: Examples):
+def _scorer(examples: Examples, frequencies: Frequencies):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low_bits = np.uint64((1 << 20) - 1)
         maybe = np.zeros(1 << 20, dtype=bool)
@@ -198,14 +233,17 @@ def _scorer(examples: Examples):
             for first, words in runs(batch.column(1), LETTERS):
                 size = len(words.first) - 1
                 terms, rows = text_terms(words)
-                near = np.flatnonzero(maybe[terms & low_bits])
-                terms, rows = terms[near], rows[near]
-                at = np.searchsorted(examples.terms, terms)
-                at[at == len(examples.terms)] = 0
-                known = examples.terms[at] == terms if len(terms) else np.zeros(0, dtype=bool)
-                pairs, times = np.unique(np.stack([rows[known], at[known]]), axis=1, return_counts=True)
-                bounds = np.searchsorted(pairs[0], np.arange(size + 1))
-                votes = [examples.vote(pairs[1, a:b], times[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                # Texts without a telling term match no example, whatever their length.
+                matching = np.zeros(size, dtype=bool)
+                matching[rows[maybe[terms & low_bits]]] = True
+                own = matching[rows]
+                terms, rows, times = _tally(terms[own], rows[own])
+                lengths = frequencies.lengths(terms, rows, times, size)
+                at = np.minimum(np.searchsorted(examples.terms, terms), len(examples.terms) - 1)
+                known = np.flatnonzero(examples.terms[at] == terms)
+                at, times = at[known], times[known]
+                bounds = np.searchsorted(rows[known], np.arange(size + 1))
+                votes = [examples.vote(at[a:b], times[a:b], length) for a, b, length in zip(bounds[:-1], bounds[1:], lengths, strict=True)]
                 yield pa.record_batch(
                     [batch.column(0).slice(first, size), pa.array([v[0] for v in votes], pa.float64()),
                      pa.array([v[1] for v in votes], pa.list_(pa.int64()))],
@@ -215,8 +253,8 @@ def _scorer(examples: Examples):
     return score
 
 
-def toxicity_scores(docs: DataFrame, examples: Examples) -> DataFrame:
-    """Score every whole text: ``doc_id, score, evidence``.
+def toxicity_scores(docs: DataFrame, learned: tuple[Examples, Frequencies]) -> DataFrame:
+    """Score every whole text by what ``learn`` returned: ``doc_id, score, evidence``.
 
     ``score`` lies between 0 and 1, higher where the text is likelier to be toxic;
     ``evidence`` lists the labelled documents that voted, nearest first.  Texts
@@ -224,7 +262,7 @@ def toxicity_scores(docs: DataFrame, examples: Examples) -> DataFrame:
     the examples without one, and no evidence.  Repeated rows get a score each.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_scorer(examples), "doc_id long, score double, evidence array<long>")
+    return texts.mapInArrow(_scorer(*learned), "doc_id long, score double, evidence array<long>")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:

@@ -138,7 +138,7 @@ def test_block_search_equals_full_search():
 
     draw = np.random.default_rng(3)
     pairs = np.unique(draw.integers(0, [900, 40], (6000, 2)), axis=0)
-    postings = pd.DataFrame({"doc_id": pairs[:, 0], "term": pairs[:, 1], "times": draw.integers(1, 5, len(pairs))})
+    postings = pd.DataFrame({"doc_id": pairs[:, 0], "term": pairs[:, 1], "times": draw.integers(1, 5, len(pairs)), "length": 1 + draw.random(900)[pairs[:, 0]]})
     index = toxicity._index(np.arange(40, dtype=np.uint64), draw.random(40) + 0.5, postings, {i: i % 2 for i in range(900)})
     whole = np.zeros((len(index.ids), 40))
     for term in range(40):
@@ -146,7 +146,7 @@ def test_block_search_equals_full_search():
         whole[index.place[a:b], term] = index.weight[a:b]
     for _ in range(20):
         terms = np.unique(draw.integers(0, 40, 6))
-        query = index.vector(terms, np.ones(len(terms)))
+        query = index.vector(terms, np.ones(len(terms)), 1.0)
         best = np.sort(whole[:, terms] @ query)[::-1][: toxicity.NEIGHBOURS]
         assert np.allclose(index.nearest(terms, query)[1], best)
 
