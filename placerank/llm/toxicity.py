@@ -39,8 +39,10 @@ FREQUENT_TERMS = 65_536
 #: Besides whole words, terms are the first so many bytes of longer ones.
 BEGINNINGS = (4, 5, 6)
 NEIGHBOURS = 25
-#: For each neighbour, the overall toxic share votes too, as one of this similarity would.
+#: For each neighbour, the overall toxic share votes too, as one of this similarity would,
+#: or of this part of the usual similarity between toxic examples, if that is less.
 PRIOR_SIMILARITY = 0.008
+PRIOR_PART = 0.3
 BLOCK = 64
 
 
@@ -104,6 +106,7 @@ class Examples:
     peak: np.ndarray  # peak[t, b]: largest weight of term t in block b
     toxic_share: float
     plain_share: float  # toxic share of the examples without any of the terms
+    prior: float = PRIOR_SIMILARITY  # similarity with which the overall share votes
 
     def vector(self, terms: np.ndarray, times: np.ndarray, length: float) -> np.ndarray:
         return (1 + np.log(times)) * self.idf[terms] / length
@@ -125,6 +128,19 @@ class Examples:
             found, score = found[best], score[best]
         return found, score
 
+    def usual_similarity(self) -> float:
+        """The median over toxic examples of the mean cosine with their nearest others."""
+        term = np.repeat(np.arange(len(self.terms)), self.cut[:, -1] - self.cut[:, 0])
+        order = np.argsort(self.place, kind="stable")
+        bounds = np.searchsorted(self.place[order], np.arange(len(self.ids) + 1))
+        means = []
+        for example in np.flatnonzero(self.toxic):
+            own = order[bounds[example] : bounds[example + 1]]
+            found, score = self.nearest(term[own], self.weight[own])
+            if (found != example).any():
+                means.append(score[found != example].mean())
+        return float(np.median(means)) if means else 0.0
+
     def vote(self, terms: np.ndarray, times: np.ndarray, length: float) -> tuple[float, np.ndarray]:
         """The toxic share among the nearest examples, weighted by similarity, and these examples."""
         if not len(terms):
@@ -132,7 +148,7 @@ class Examples:
         found, score = self.nearest(terms, self.vector(terms, times, length))
         if not len(found):
             return self.plain_share, self.ids[:0]
-        prior = PRIOR_SIMILARITY * len(found)
+        prior = self.prior * len(found)
         toxic = (score * self.toxic[found]).sum() + prior * self.toxic_share
         return float(toxic / (score.sum() + prior)), self.ids[found]
 
@@ -180,6 +196,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[Examples, Frequencies]:
     hashes = telling["term"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     examples = _index(hashes[order], np.log(total / telling["seen"].to_numpy(dtype=float))[order], postings, label)
+    examples.prior = min(PRIOR_SIMILARITY, PRIOR_PART * examples.usual_similarity())
     idf = np.log(total / frequent["seen"].to_numpy(dtype=float))
     return examples, Frequencies(frequent["term"].to_numpy(dtype=np.int64).view(np.uint64), idf, np.log(total))
 

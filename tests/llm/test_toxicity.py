@@ -31,7 +31,7 @@ def terms(text: str | None) -> Counter:
     return found
 
 
-def plain_scores(texts: dict[int, str | None], labels: dict[int, int], telling: set[int]) -> dict[int, float]:
+def plain_scores(texts: dict[int, str | None], labels: dict[int, int], telling: set[int], similarity: float) -> dict[int, float]:
     """Compare every text with every example, term by term."""
     counts = {i: terms(t) for i, t in texts.items()}
     seen = Counter(term for i in labels for term in counts[i])
@@ -49,7 +49,7 @@ def plain_scores(texts: dict[int, str | None], labels: dict[int, int], telling:
             continue
         near = [(sum(weights[i][t] * weights[j].get(t, 0) for t in shared) / lengths[i] / lengths[j], -j) for j in labels if shared & counts[j].keys()]
         near = sorted(near, reverse=True)[: toxicity.NEIGHBOURS]
-        prior = toxicity.PRIOR_SIMILARITY * len(near)
+        prior = similarity * len(near)
         toxic = sum(score * labels[-j] for score, j in near) + prior * share
         scores[i] = toxic / (sum(score for score, _ in near) + prior)
     return scores
@@ -69,7 +69,7 @@ def test_document_scores_equal_a_plain_vote(spark, tmp_path):
     index, _ = toxicity.learn(
         spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(list(learned.items()), "doc_id long, toxic int")
     )
-    expected = plain_scores(texts, learned, set(index.terms.tolist()))
+    expected = plain_scores(texts, learned, set(index.terms.tolist()), index.prior)
     assert {i: r.score for i, r in found.items()} == pytest.approx(expected, abs=1e-9)
     assert all(r.predicted == int(r.score >= 0.5) for r in found.values())
     assert all(found[i].predicted == labels[i] for i in labels)
