@@ -4,7 +4,7 @@ batch result exactly - nothing dropped as late, nothing counted twice."""
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -56,6 +56,27 @@ def test_weather_stream_resumes_and_matches_batch(spark, sf001, tmp_path, compac
     assert os.path.isdir(os.path.join(out, "snapshots")) == (compact_every == 3)
 
 
+def test_a_repeated_batch_of_readings_counts_once(spark, tmp_path):
+    # The readings are made up: three files, one season.
+    land_dir, out, ck = (str(tmp_path / p) for p in ("land", "stats", "checkpoint"))
+    for day, tavg, prcp in ((1, 2.0, None), (2, None, 4.0), (3, 7.0, 1.0)):
+        row = ("S", date(2015, 7, day), tavg, 1.0, 9.0 + day, prcp, None, None, datetime(2015, 8, day))
+        spark.createDataFrame([row], SCHEMAS["daily_weather"]).coalesce(1).write.mode("append").parquet(land_dir)
+
+    def stats() -> list[tuple]:
+        run_weather_stream(spark, land_dir, out, ck, max_files_per_trigger=1, compact_every=2)
+        return [tuple(r) for r in current_season_year_stats(spark, out).collect()]
+
+    want = [("S", date(2015, 6, 1), "Summer", date(2015, 7, 1), 4.5, 1.0, 12.0, 5.0)]
+    assert stats() == want
+    # The last batch was written, but the run stopped before it was marked as done.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink()
+    assert stats() == want
+    # The changes are all that a batch starts from.
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def rejects_of(spark, work: str):
     return as_multiset(spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/listing_rejects").collect())
 
