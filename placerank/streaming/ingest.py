@@ -112,10 +112,13 @@ def run_listing_stream(
     checkpoint: str,
     max_files_per_trigger: int = 100,
     base: DataFrame | None = None,
+    max_page_files_per_trigger: int = 100,
 ) -> None:
     """Ingest every feed file available in ``feed_dir`` and stop.
 
-    ``pages_dir`` is the folder (or a pattern) where files of result pages land.
+    ``pages_dir`` is the folder (or a pattern) where files of result pages land.  All of them
+    are read before the feed, so ``max_page_files_per_trigger`` doesn't depend on how much of
+    the feed a micro-batch takes (``max_files_per_trigger``).
 
     ``target`` is the folder micro-batches append to; ``base``, when given, is
     a read-only stored listing table whose ids also count as seen.
@@ -124,7 +127,7 @@ def run_listing_stream(
     rows, rejects per micro-batch and the page features of this run.
     """
     features_path = f"{work_dir}/page_features"
-    read = read_landed_pages(spark, pages_dir, work_dir, f"{checkpoint}/pages", max_files_per_trigger)
+    read = read_landed_pages(spark, pages_dir, work_dir, f"{checkpoint}/pages", max_page_files_per_trigger)
     ingest_waiting(spark, read, searches, target, work_dir, base)
     manifest_features_of(read, searches).write.mode("overwrite").parquet(features_path)
 

@@ -119,6 +119,22 @@ def test_postings_wait_for_their_page(spark, tmp_path):
     assert len(rejects_of(spark, work)) == 2
 
 
+def test_pages_are_read_together_when_the_feed_goes_file_by_file(spark, tmp_path):
+    # The postings and pages are made up.
+    feed_dir, pages_dir, target, work, ck = (str(tmp_path / p) for p in ("feed", "pages", "listings", "work", "checkpoint"))
+    searches = spark.createDataFrame([(1, "s", "a", "apa", "newest", 120)], SCHEMAS["searches"])
+    url, when = listings.page_manifest_of(searches).first().url, datetime(2020, 9, 1)
+    for i in ("1", "2", "3"):
+        post = (i, None, "n", "u", "2020-09-01 10:00", "2020-09-01 10:00", "$900", None, True, None, "s", "a", "apa", when)
+        spark.createDataFrame([post], SCHEMAS["listing_feed"]).coalesce(1).write.mode("append").parquet(feed_dir)
+        html = f'<a data-id="{i}"></a><p class="result-meta"><span class="housing">2br</span></p>'
+        spark.createDataFrame([(url, when, html)], SCHEMAS["listing_pages"]).coalesce(1).write.mode("append").parquet(pages_dir)
+    run_listing_stream(spark, feed_dir, pages_dir, searches, target, work, ck, max_files_per_trigger=1)
+    assert sorted(r.id for r in streamed_ids(spark, target).collect()) == [1, 2, 3]
+    assert len(os.listdir(f"{work}/pages")) == 1
+    assert len([p for p in os.listdir(target) if p.startswith("stream-batch-")]) == 3
+
+
 def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     feed = t.listing_feed
