@@ -347,23 +347,29 @@ def read_listing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["listings"]).option("recursiveFileLookup", "true").parquet(path)
 
 
+def among_postings(rows: DataFrame, row_id: Column, feed: DataFrame, broadcast_max_ids: int = 5_000_000) -> DataFrame:
+    """The rows whose integer id ``row_id`` a posting of the feed could have.
+
+    When the feed holds at most ``broadcast_max_ids`` rows (so as many ids, 8 bytes each),
+    its ids are broadcast and the rows are filtered while they are scanned, so that
+    a small feed never shuffles a huge table.  With a larger feed all rows are returned.
+    """
+    # The feed's row count bounds its distinct ids and costs no shuffle.
+    if feed.count() > broadcast_max_ids:
+        return rows
+    candidates = clean_listing_feed_of(feed).select(F.col("id").alias("_feed_id")).distinct()
+    return rows.join(F.broadcast(candidates), row_id == F.col("_feed_id"), "left_semi")
+
+
 def stored_ids_among(stored: DataFrame, feed: DataFrame, broadcast_max_ids: int = 5_000_000) -> DataFrame:
     """The stored listing ids that the feed could collide with.
 
     A left anti join can only broadcast its right side, so checking a small
-    batch against a huge listing table would shuffle every stored id.  When
-    the feed holds at most ``broadcast_max_ids`` rows (so as many ids, 8 bytes each),
-    they are broadcast instead and the stored ids are filtered against them
-    while they are scanned: only colliding ids move, and the anti join that
-    follows is small against small.  Larger feeds compare against all stored
-    ids in a shuffle join.
+    batch against a huge listing table would shuffle every stored id.  Here only
+    colliding ids move, and the anti join that follows is small against small.
+    Larger feeds compare against all stored ids in a shuffle join.
     """
-    ids = stored.select("id").where(F.col("id").isNotNull())
-    # The feed's row count bounds its distinct ids and costs no shuffle.
-    if feed.count() > broadcast_max_ids:
-        return ids
-    candidates = clean_listing_feed_of(feed).select("id").distinct()
-    return ids.join(F.broadcast(candidates), "id", "left_semi")
+    return among_postings(stored.select("id").where(F.col("id").isNotNull()), F.col("id"), feed, broadcast_max_ids)
 
 
 def stored_listings(spark: SparkSession, target: str, part: str, base: DataFrame | None = None) -> DataFrame:

@@ -24,13 +24,15 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placerank.functions.listing_text import integer_fails
+from placerank.functions.listing_text import integer_fails, integer_value
 from placerank.plans.listings import (
+    among_postings,
     ingest_into,
     manifest_features_of,
     read_listing_table,
@@ -132,13 +134,20 @@ def run_listing_stream(
     manifest_features_of(read, searches).write.mode("overwrite").parquet(features_path)
 
     def ingest_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        features = spark.read.parquet(features_path)
         part = batch_folder(batch_id)
-        ingest_into(batch, features, target, part, work_dir, base=base)
-        # A page whose numbers can't be read doesn't end the waiting: another may follow.
-        paired = features.where(~integer_fails("bedrooms") & ~integer_fails("square_feet"))
-        waiting = well_typed(batch).join(paired, F.col("id") == F.col("_page_id"), "left_anti")
-        waiting.write.mode("overwrite").parquet(f"{work_dir}/waiting/{part}")
+        # A micro-batch can't leave out columns when its files are read, so they are read once, and
+        # so are the features of all pages.  What is kept lies on disk and takes no memory from the joins.
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        features = among_postings(spark.read.parquet(features_path), integer_value("_page_id"), batch).persist(StorageLevel.DISK_ONLY)
+        try:
+            ingest_into(batch, features, target, part, work_dir, base=base)
+            # A page whose numbers can't be read doesn't end the waiting: another may follow.
+            paired = features.where(~integer_fails("bedrooms") & ~integer_fails("square_feet"))
+            waiting = well_typed(batch).join(paired, F.col("id") == F.col("_page_id"), "left_anti")
+            waiting.write.mode("overwrite").parquet(f"{work_dir}/waiting/{part}")
+        finally:
+            features.unpersist()
+            batch.unpersist()
 
     feed = (
         spark.readStream.schema(SCHEMAS["listing_feed"])

@@ -135,6 +135,32 @@ def test_pages_are_read_together_when_the_feed_goes_file_by_file(spark, tmp_path
     assert len([p for p in os.listdir(target) if p.startswith("stream-batch-")]) == 3
 
 
+def test_a_micro_batch_is_read_once_and_meets_only_its_own_pages(spark, tmp_path, monkeypatch):
+    # The postings and pages are made up: one comes twice, one has no id, one has no page.
+    feed_dir, pages_dir, target, work, ck = (str(tmp_path / p) for p in ("feed", "pages", "listings", "work", "checkpoint"))
+    searches = spark.createDataFrame([(1, "s", "a", "apa", "newest", 120)], SCHEMAS["searches"])
+    url, when = listings.page_manifest_of(searches).first().url, datetime(2020, 9, 1)
+    for ids in (["1", "1", None], [" 2", "9"], ["3"]):
+        posts = [(i, None, "n", "u", "2020-09-01 10:00", "2020-09-01 10:00", "$900", None, True, None, "s", "a", "apa", when) for i in ids]
+        spark.createDataFrame(posts, SCHEMAS["listing_feed"]).coalesce(1).write.mode("append").parquet(feed_dir)
+    html = "".join(f'<a data-id="{i}"></a><p class="result-meta"><span class="housing">2br</span></p>' for i in ("1", "2", "3", "4", "x"))
+    spark.createDataFrame([(url, when, html)], SCHEMAS["listing_pages"]).write.parquet(pages_dir)
+    met = []
+
+    def ingest_into(feed, features, target, part, *rest, **options):
+        if part.startswith("stream-batch-"):
+            assert feed.storageLevel.useDisk and not feed.storageLevel.useMemory
+            met.append(sorted(r["_page_id"] for r in features.collect()))
+        return listings.ingest_into(feed, features, target, part, *rest, **options)
+
+    monkeypatch.setattr("placerank.streaming.ingest.ingest_into", ingest_into)
+    run_listing_stream(spark, feed_dir, pages_dir, searches, target, work, ck, max_files_per_trigger=1)
+    assert sorted(met) == [["1"], ["2"], ["3"]]
+    assert sorted(r.id for r in listings.read_listing_table(spark, target).collect()) == [1, 1, 3]
+    waiting = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/waiting")
+    assert sorted(r.id for r in waiting.collect()) == [" 2", "9"]
+
+
 def test_listing_stream_resumes_without_appending_twice(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     feed = t.listing_feed
