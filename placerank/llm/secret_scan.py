op9_secret_scan: find the trigrams of the rules without trying a pattern at every letter

Symptom: Indexing the trigrams of the credential rules took most of the CPU time of a scan for secrets.
Evidence: On 0.51 GB the profiler counted 520 CPU seconds a GB (JVM 515, Python 1, GC 4); 217 of the tasks' 271 seconds went to one pattern that tried 43 trigrams at every letter. Each indexed rule then read all texts again.
Fix: Each text is put in lower case once and searched for each trigram as plain text. Texts that may match an indexed rule are written once, and the rules read those. A text is only cut into pieces if it holds a match.
Effect: at 0.6 GB of input CPU 601 -> 316 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.83 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4335 -> 1654 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.31 GB, longest task 85 -> 27 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 304 -> 241 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.56 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -75,9 +75,10 @@ def candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Texts that hold the trigrams of a rule: ``kind, doc_id``."""
     wanted = [(r.kind, n, t, len(s)) for r in rules for n, s in enumerate(trigram_query(r.pattern)) for t in s]
     queries = texts.sparkSession.createDataFrame(wanted, "kind string, way int, trigram string, needed int")
-    trigrams = "|".join(sorted({t for _, _, t, _ in wanted}))
-    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?=({trigrams}))"), F.lit(1)))
-    postings = saved(texts.select("doc_id", F.explode_outer(held).alias("trigram")).where("trigram is not null"), "postings")
+    # Searching a text for each trigram in turn is much cheaper than a pattern that tries all of them at every letter.
+    held = F.array(*[F.when(F.col("lower").contains(t), t) for t in sorted({t for _, _, t, _ in wanted})])
+    lower = texts.select("doc_id", F.lower("text").alias("lower")).select("doc_id", held.alias("held"))
+    postings = saved(lower.select("doc_id", F.explode_outer("held").alias("trigram")).where("trigram is not null"), "postings")
     return (
         postings.join(F.broadcast(queries), "trigram")
         .groupBy("doc_id", "kind", "way", "needed").agg(F.count_distinct("trigram").alias("held"))
@@ -93,7 +94,9 @@ def spans(texts: DataFrame, rule: Rule) -> DataFrame:
     pieces = F.regexp_extract_all("text", F.lit(rf"{flags}\G.*?(?:{plain})"), F.lit(0))
     so_far = Window.partitionBy("doc_id", "copy").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        texts.withColumn("copy", F.monotonically_increasing_id())
+        # Few texts hold a match, and looking for the first one is cheaper than cutting the text into pieces.
+        texts.where(F.col("text").rlike(rule.pattern))
+        .withColumn("copy", F.monotonically_increasing_id())
         .select("doc_id", "copy", F.posexplode_outer(pieces).alias("number", "piece"))
         .where("piece is not null")
         .select(
@@ -119,8 +122,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     found = [spans(texts, rule) for rule in rules if rule not in indexed]
     if indexed:
         likely = saved(candidates(texts, indexed), "candidates")
+        likely_texts = saved(rows_with(texts, "doc_id", likely.select("doc_id").distinct()), "likely_texts")
         for rule in indexed:
-            found.append(spans(rows_with(texts, "doc_id", likely.where(F.col("kind") == rule.kind).select("doc_id")), rule))
+            found.append(spans(rows_with(likely_texts, "doc_id", likely.where(F.col("kind") == rule.kind).select("doc_id")), rule))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from placerank.llm import (
-    benchmark_overlap, line_duplicates, near_duplicates, quality_sampling, secret_scan, source_mixing, token_shards, toxicity,
+    benchmark_overlap, line_duplicates, near_duplicates, quality_sampling, secret_scan, source_mixing, tables, token_shards, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component_id string, score string"
@@ -193,6 +193,24 @@ def test_secrets_equal_plain_search(spark):
     assert found == wanted and len(found) == 8
 
 
+def test_secrets_are_searched_in_few_texts_and_lower_case_is_made_once(spark, monkeypatch):
+    # All credentials here are made up.  One text comes twice, and one has no document id.
+    rows = [(1, "TOKEN=abcdef123"), (1, "TOKEN=abcdef123"), (None, "token=abcdef123"), (2, "İ to\u212aen=abcdef123 ken oke"), (3, "a token"), (4, None), (5, "f" * 30)]
+    steps = {}
+
+    def saved(df, label):
+        out = tables.saved(df, label)
+        steps[label] = df._jdf.queryExecution().optimizedPlan().toString(), out
+        return out
+
+    monkeypatch.setattr(secret_scan, "saved", saved)
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "assign", 0, 15), (5, "hex", 0, 30)]
+    plan = steps["postings"][0]
+    assert "regexp" not in plan and "rlike" not in plan.lower() and plan.count("lower(") == 1
+    assert sorted(r.doc_id for r in steps["likely_texts"][1].collect()) == [1, 1, 2, 3]
+
+
 def test_benchmark_passages(spark):
     item, docs = prose(50, 40), {}
     changed = [w if n % 7 else "other" for n, w in enumerate(item)]
