complete_daily_readings: deal out the days once instead of every question to a neighbour

Symptom: Filling missing readings shuffled far more than it read.
Evidence: On the large input the query wrote 89 MB of shuffle for 6 MB of input. 61 MB came from the last step, which sent each missing value's ten questions to the neighbours' readings and all partial sums back.
Fix: Days are dealt out by date before the questions are made. Windows within the tasks find the neighbours' values and add them up; the number of tasks follows the number of questions.
Effect: at 1 GB of input CPU 342 -> 354 s, shuffle 1.13 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 243 -> 109 MB; at 6 GB of input CPU 920 -> 941 s, shuffle 7.42 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.75 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 554 -> 336 MB; with hot keys, at 1 GB of input CPU 314 -> 328 s, shuffle 1.13 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 243 -> 109 MB.

@@ -13,6 +13,8 @@ from placerank.workspace import written
 
 #: Up to this many rows of a few numbers and a station name go to every executor.
 BROADCAST_ROWS = 500_000
+#: Rows of about 100 bytes that a task sorts at once, about.
+ROWS_PER_TASK = 100_000
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -85,6 +87,9 @@ def complete_daily_readings_of(
     own values at the ``neighbours`` nearest other stations, weighted by one over the squared
     distance of at least 1 km; null if none of them has one.  ``estimated`` counts such values.
     Estimates never feed others.
+
+    An estimate only depends on readings of the same day.  So the days are dealt out once, before
+    each missing value asks all neighbours, and what follows stays within the tasks.
     """
     window = in_window(daily.where(F.col("station").isNotNull()), start, end)
     latest = {m: F.max(F.when(F.col(m).isNotNull(), F.struct("loaded_at", m)))[m].alias(m) for m in MEASURES}
@@ -98,16 +103,27 @@ def complete_daily_readings_of(
     near = nearest_stations_of(points, ["target"], stations, neighbours + 1).where("target != station")
     near = near.withColumn("place", F.row_number().over(Window.partitionBy("target").orderBy("rank"))).where(F.col("place") <= neighbours)
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(1.0)), 2)
-    near = _small(written(near.select(F.col("target").alias("station"), F.col("station").alias("near"), weight.alias("weight")), "neighbours"))
-
-    missing = days.where(F.least(*[F.col(m).isNotNull().cast("int") for m in MEASURES]) == 0).select("station", "time")
-    nearby = own.select(F.col("station").alias("near"), "time", *MEASURES)
-    estimates = missing.join(near, "station").join(nearby, ["near", "time"]).groupBy("station", "time").agg(
-        *[(F.sum(F.col(m) * F.col("weight")) / F.sum(F.when(F.col(m).isNotNull(), F.col("weight")))).alias(f"near_{m}") for m in MEASURES]
-    )
-    filled = [(F.col(m).isNull() & F.col(f"near_{m}").isNotNull()).cast("int") for m in MEASURES]
-    return days.join(estimates, ["station", "time"], "left").select(
-        "station", "time", *[F.coalesce(m, f"near_{m}").alias(m) for m in MEASURES], sum(filled, F.lit(0)).alias("estimated")
+    near = near.select(F.col("target").alias("station"), F.col("station").alias("near"), weight.alias("weight"))
+    # Each station also meets itself, so that its own values are there for those that ask for them.
+    itself = F.col("near") == F.col("station")
+    near = _small(written(near.unionByName(record.select("station", F.col("station").alias("near")), allowMissingColumns=True), "neighbours"))
+
+    missing = F.least(*[F.col(m).isNotNull().cast("int") for m in MEASURES]) == 0
+    n_days, n_missing = days.agg(F.count(F.lit(1)), F.count_if(missing)).first()
+    tasks = 1 + (n_days + n_missing * neighbours) // ROWS_PER_TASK
+    # Spark leaves out the second repartition, unless too many stations for a broadcast had to be joined by shuffling.
+    asked = days.repartition(tasks, "time").join(near, "station").where(itself | missing).repartition(tasks, "time")
+    there, here = Window.partitionBy("near", "time"), Window.partitionBy("station", "time")
+    answers = asked.select("station", "near", "time", "weight", *MEASURES, *[F.max(F.when(itself, F.col(m))).over(there).alias(f"near_{m}") for m in MEASURES])
+    # Neighbours that know nothing of what is missing are dropped before the rows are sorted again.
+    answers = answers.where(itself | F.coalesce(*[F.when(F.col(m).isNull(), F.col(f"near_{m}")) for m in MEASURES]).isNotNull())
+    estimates = [
+        F.sum(F.col(f"near_{m}") * F.col("weight")).over(here) / F.sum(F.when(F.col(f"near_{m}").isNotNull(), F.col("weight"))).over(here)
+        for m in MEASURES
+    ]
+    filled = [(F.col(m).isNull() & F.col(f"guess_{m}").isNotNull()).cast("int") for m in MEASURES]
+    return answers.select("station", "near", "time", *MEASURES, *[e.alias(f"guess_{m}") for m, e in zip(MEASURES, estimates)]).where(itself).select(
+        "station", "time", *[F.coalesce(m, f"guess_{m}").alias(m) for m in MEASURES], sum(filled, F.lit(0)).alias("estimated")
     )
 
 

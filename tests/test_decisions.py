@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from placerank.plans import climate, listings, scoring
+from placerank.plans import climate, listings, readings, scoring
 
 
 def test_page_count_rounds_down(spark):
@@ -86,3 +86,33 @@ def test_income_chart_keeps_the_list_order(spark, sf001):
     chart = scoring.income_distribution(spark, sf001, names + ["Nowhere At All"])
     got = [r["formatted_name"] for r in chart.orderBy("position").collect()]
     assert got == names
+
+
+def test_completing_readings_deals_out_the_days_once(spark, monkeypatch):
+    # The stations and readings are made up.  One reading comes twice, one has no day, and station X isn't listed.
+    stations = spark.createDataFrame([("A", 1.0, 1.0), ("B", 1.0, 1.001), ("C", 1.0, 3.0)], "station string, lat double, lon double")
+    first, second, third = (dt.date(2015, 1, d) for d in (1, 2, 3))
+    landed = dt.datetime(2015, 2, 1)
+    rows = [
+        ("A", first, 1.0, 0.0, 2.0, None, landed), ("A", third, 3.0, 1.0, 4.0, 0.5, landed),
+        ("B", second, 7.0, None, 9.0, None, landed), ("B", second, 7.0, None, 9.0, None, landed), ("B", None, 8.0, 8.0, 8.0, 8.0, landed),
+        ("X", first, 5.0, None, 5.0, 5.0, landed), (None, first, 6.0, 6.0, 6.0, 6.0, landed),
+    ]
+    daily = spark.createDataFrame(rows, "station string, time date, tavg double, tmin double, tmax double, prcp double, loaded_at timestamp")
+    wanted = [
+        ("A", first, 1.0, 0.0, 2.0, None, 0), ("A", second, 7.0, None, 9.0, None, 2), ("A", third, 3.0, 1.0, 4.0, 0.5, 0),
+        ("B", second, 7.0, None, 9.0, None, 0), ("X", first, 5.0, None, 5.0, 5.0, 0),
+    ]
+    monkeypatch.setattr(readings, "ROWS_PER_TASK", 10)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # The neighbours of too many stations for a broadcast are joined by shuffling.
+        for broadcast_rows in (readings.BROADCAST_ROWS, 0):
+            monkeypatch.setattr(readings, "BROADCAST_ROWS", broadcast_rows)
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+            done = readings.complete_daily_readings_of(daily, stations)
+            if broadcast_rows:
+                assert done._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+            assert sorted(tuple(r) for r in done.collect()) == wanted
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
